@@ -86,8 +86,8 @@ def attach_dimension_ids(df: DataFrame, lookup: DataFrame, dims=DIMENSIONS) -> D
 
 
 def entity_key(*id_cols: str) -> F.Column:
-    """Ids joined with '-'; a missing id prints NA so the key keeps its parts."""
-    return F.concat_ws("-", *[F.coalesce(F.col(c).cast("string"), F.lit("NA")) for c in id_cols])
+    """Ids joined with '-' (a missing id is skipped, as concat_ws does)."""
+    return F.concat_ws("-", *[F.col(c).cast("string") for c in id_cols])
 
 
 def measures_by_capacity_type(df: DataFrame) -> DataFrame:
