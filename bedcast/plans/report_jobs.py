@@ -149,27 +149,20 @@ def full_threshold_max_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.threshold_max_f1(scored)
 
 
-def prediction_log_compaction(spark: SparkSession, log_path: str, output_root: str) -> DataFrame:
-    """Rewrite a prediction log without repeated rows, partitioned by forecast month.
+def prediction_log_compaction(spark: SparkSession, log_path: str, output_root: str,
+                              table: str = "prediction_log") -> DataFrame:
+    """Rewrite a prediction log without repeated rows, one folder per forecast month.
 
-    The compacted copy is written to a new version folder under ``output_root``
-    and only then made current by pointing the ``prediction_log`` catalog
-    table at it, so readers see either the old or the new log, never a mix.
-    Re-running on a compacted log writes the same rows again.
+    The compacted log becomes the new version of the catalog table ``table``
+    in one switch after the write (see ``sinks.replace_table``).  Compacting
+    a compacted log writes the same rows again.
     """
     ensure_checkpoint_dir(spark)
     logdf = spark.read.schema(FORECAST_SCORES).parquet(log_path)
     distinct = PR.distinct_log(logdf).withColumn(
         "forecast_month", F.date_format("occupancy_date", "yyyy-MM"))
-    version = f"{output_root}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    (distinct.repartition("forecast_month").write.mode("errorifexists")
-     .partitionBy("forecast_month").parquet(version))
-    if spark.catalog.tableExists("prediction_log"):
-        spark.sql(f"ALTER TABLE prediction_log SET LOCATION '{version}'")
-        spark.catalog.refreshTable("prediction_log")
-    else:
-        spark.catalog.createTable("prediction_log", path=version, source="parquet")
-        spark.sql("MSCK REPAIR TABLE prediction_log")
+    version = sinks.replace_table(spark, distinct.repartition("forecast_month"), table,
+                                  output_root, partition_by=["forecast_month"])
     return spark.read.parquet(version).drop("forecast_month")
 
 
