@@ -127,6 +127,12 @@ def cohort_filter(panel: DataFrame, orgs=STUDY_ORGS, mode: str = "train") -> Dat
     return kept
 
 
+def label_full(rate: str = "occupancy_rate") -> F.Column:
+    """'Yes' when the rate is exactly 100, 'No' for any other known rate, else null."""
+    r = F.col(rate)
+    return F.when(r == 100.0, F.lit("Yes")).when(r.isNotNull(), F.lit("No"))
+
+
 def date_window(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
     """Inclusive date range; either side may be open."""
     if start is not None:

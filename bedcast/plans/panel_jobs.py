@@ -154,9 +154,8 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     observed weather, the full label and the train/test split (not written)."""
     panel = P.cohort_filter(build_panel(spark, data_dir), STUDY_ORGS, "train")
     rows = P.date_window(panel, "occupancy_date", STUDY_START, STUDY_END)
-    rate = F.col("occupancy_rate")
-    label = F.when(rate == 100.0, F.lit("Yes")).when(rate.isNotNull(), F.lit("No"))
-    joined = join_weather(rows.withColumn("occupancy_rate", label), weather_daily(spark, data_dir))
+    joined = join_weather(rows.withColumn("occupancy_rate", P.label_full()),
+                          weather_daily(spark, data_dir))
     split = F.when(F.col("occupancy_date") <= F.lit(TRAIN_END), F.lit("train")).otherwise(
         F.lit("test"))
     return joined.withColumn("split", split).select(*TRAINING_COLUMNS)
