@@ -49,4 +49,4 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer.parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

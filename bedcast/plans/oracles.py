@@ -14,7 +14,13 @@ import os
 from bedcast.sources.tables import RAW_COLUMNS
 
 _DIR = os.path.join(os.path.dirname(__file__), "sql")
-_SHARED = {"panel", "features", "log", "weather_daily"}
+_SHARED = {"panel", "features", "log", "weather_daily", "weather_rows", "snapshot", "report",
+           "training"}
+KEY_IDS = ["organization_id", "shelter_id", "location_id", "program_id", "sector_id",
+           "program_model_id", "overnight_service_type_id", "program_area_id",
+           "capacity_type_id"]
+WEATHER_AS_OF = "2024-03-01"
+FEATURE_AS_OF = "2024-02-21"
 
 
 def _read(name: str) -> str:
@@ -26,12 +32,31 @@ def _parts() -> dict[str, str]:
     panel = _read("panel")
     features = _read("features")
     nulls = ", ".join(f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in RAW_COLUMNS)
+    weather = _read("weather_rows")
+    features_all = features.replace("{panel}", panel).replace("{org_filter}", "")
+    weather_on_feature_day = weather.replace("{weather_as_of}", FEATURE_AS_OF)
+    features_cohort = features.replace("{panel}", panel).replace(
+        "{org_filter}", "AND organization_id IN (1, 15, 6)")
+    novel = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, v AS value, count(*) AS rows, 'new' AS mapped "
+        f"FROM (SELECT CAST({c} AS VARCHAR) AS v FROM sc) s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM tr WHERE CAST(tr.{c} AS VARCHAR) IS NOT DISTINCT FROM s.v) "
+        f"GROUP BY v" for c in KEY_IDS)
     return {
+        "snapshot": _read("snapshot"),
+        "report": _read("report"),
+        "training": _read("training"),
+        "features_cohort_body": features_cohort,
+        "novel_levels": "SELECT * FROM (\n" + novel + "\n)",
+        "raw_columns": ", ".join(RAW_COLUMNS),
+        "raw_columns_but_extract": ", ".join(c for c in RAW_COLUMNS if c != "extract_date"),
+        "weather_rows": weather.replace("{weather_as_of}", WEATHER_AS_OF),
+        "features_all_weather": (features_all + ",\n"
+                                 + weather_on_feature_day.split("WITH", 1)[1].strip()),
         "panel": panel,
         "panel_body": panel.split("WITH", 1)[1].strip(),
-        "features_all": features.replace("{panel}", panel).replace("{org_filter}", ""),
-        "features_cohort": features.replace("{panel}", panel).replace(
-            "{org_filter}", "AND organization_id IN (1, 15, 6)"),
+        "features_all": features_all,
+        "features_cohort": features_cohort,
         "log": _read("log"),
         "weather_daily": _read("weather_daily"),
         "null_counts": nulls,
