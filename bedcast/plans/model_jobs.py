@@ -46,6 +46,9 @@ def train(spark: SparkSession, data_dir: str, kind: str,
     """Fit the recipe on train, search the candidates, deploy the stack."""
     train_rows, _ = _splits(spark, data_dir)
     rows = labelled(train_rows, kind)
+    if rows.isEmpty():
+        raise ValueError(f"no labelled training rows for '{kind}' in {data_dir}: the clean "
+                         "cohort of the study window is empty")
     target = RC.TARGETS[kind]
     recipe, dropped = RC.fit_recipe(rows, target)
     encoded = recipe.transform(RC.as_categories(rows)).select(*S.ROW_KEY, "features", "label")

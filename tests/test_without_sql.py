@@ -1,5 +1,5 @@
 """Checks for jobs whose output has no exact SQL statement: sketches, quantiles,
-calendar parts over many years, and the model contract."""
+calendar parts over many years, and what the models guarantee."""
 
 from __future__ import annotations
 
