@@ -32,14 +32,22 @@ def weather_history_daily(history: DataFrame, stn: str = DEFAULT_STATION[0],
 
 
 def latest_forecast_per_date(forecasts: DataFrame, as_of: dt.date,
-                             feed_key: str = DEFAULT_FEED) -> DataFrame:
-    """One forecast per date on or after ``as_of``: the newest fetch, ties to the largest id."""
-    rows = forecasts.where((F.col("feed_key") == feed_key)
-                           & (F.col("date") >= F.lit(as_of)))
-    w = Window.partitionBy("date").orderBy(F.col("fetched_at").desc(),
-                                           F.col("fetch_id").desc())
+                             feed_key: str | None = DEFAULT_FEED) -> DataFrame:
+    """One forecast per date on or after ``as_of``: the newest fetch, ties to the largest id.
+
+    With ``feed_key=None`` every feed is kept and the pick is per (feed, date),
+    so many feeds or cities run in one job.
+    """
+    rows = forecasts.where(F.col("date") >= F.lit(as_of))
+    keys = ["date"]
+    if feed_key is None:
+        keys = ["feed_key", "date"]
+    else:
+        rows = rows.where(F.col("feed_key") == feed_key)
+    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(),
+                                          F.col("fetch_id").desc())
     return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-            .select("date", *TEMPS))
+            .select(*keys, *TEMPS))
 
 
 def fill_weather_gaps(latest: DataFrame, as_of: dt.date, horizon: int = 5,

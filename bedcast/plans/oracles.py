@@ -28,6 +28,18 @@ def _read(name: str) -> str:
         return fh.read().strip()
 
 
+def shared_parts() -> dict[str, str]:
+    """Shared definitions that query files splice in by name."""
+    return _parts()
+
+
+def expand(text: str, parts: dict[str, str] | None = None) -> str:
+    """Replace ``{name}`` markers with the shared definitions."""
+    for key, value in (parts or _parts()).items():
+        text = text.replace("{" + key + "}", value)
+    return text
+
+
 def _parts() -> dict[str, str]:
     panel = _read("panel")
     features = _read("features")

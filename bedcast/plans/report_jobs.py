@@ -143,9 +143,9 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_threshold_max_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability cut-off for 'full' that maximises F1 against actuals."""
     preds = PR.distinct_log(log(spark, data_dir)).select("program_id", "occupancy_date", "Yes")
-    obs = PR.actuals(build_panel(spark, data_dir)).where(F.col("actual_rate").isNotNull())
+    obs = PR.actuals(build_panel(spark, data_dir))
     scored = (preds.join(obs, ["program_id", "occupancy_date"], "inner")
-              .withColumn("is_full", F.col("actual_rate") == 100.0))
+              .withColumn("is_full", F.coalesce(F.col("actual_rate") == 100.0, F.lit(False))))
     return PR.threshold_max_f1(scored)
 
 

@@ -1,8 +1,8 @@
 {log}, {panel_body},
 s AS (
-  SELECT r.Yes AS y, p.occupancy_rate = 100 AS is_full
+  SELECT r.Yes AS y, coalesce(p.occupancy_rate = 100, false) AS is_full
   FROM dlog r JOIN panel p ON p.program_id = r.program_id AND p.occupancy_date = r.occupancy_date
-  WHERE r.Yes IS NOT NULL AND p.occupancy_rate IS NOT NULL
+  WHERE r.Yes IS NOT NULL
 ),
 t AS (SELECT DISTINCT y AS threshold FROM s),
 c AS (

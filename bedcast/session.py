@@ -16,9 +16,12 @@ def build_session(master: str | None = None, app_name: str = "bedcast",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    Adaptive execution coalesces shuffle partitions and splits skewed join
-    partitions at run time; dates are reported in UTC.  On a cluster leave
-    ``master`` as None and size ``shuffle_partitions`` to the data.
+    Adaptive execution coalesces shuffle partitions toward 256 MB and splits
+    skewed join partitions at run time; scans read 256 MB splits; dates are
+    reported in UTC.  On a cluster leave ``master`` as None and set
+    ``shuffle_partitions`` to about (largest shuffle input / 200 MB), e.g.
+    20000 or more for a raw layer of tens of terabytes; adaptive execution
+    only merges partitions, it never splits a too-coarse initial layout.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "bedcast",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.parquet.filterPushdown": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

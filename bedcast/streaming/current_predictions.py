@@ -34,11 +34,24 @@ def rank_key() -> F.Column:
                     F.col("pred_time"))
 
 
-def newest_per_key(log: DataFrame) -> DataFrame:
-    """Aggregation holding the rank-1 row of every (pkey, occupancy_date)."""
+def newest_per_key(log: DataFrame, state_days: int | None = None) -> DataFrame:
+    """Aggregation holding the rank-1 row of every (pkey, occupancy_date).
+
+    Without ``state_days`` the state keeps every key ever seen, which is what
+    makes the result independent of arrival order.  With it, a watermark on
+    the forecast day lets Spark drop the state of days older than the newest
+    day seen minus ``state_days``; rows arriving later than that for such
+    days are ignored, which bounds the state on an unbounded log.
+    """
     rows = log.withColumn("pred_at", parse_local_time("pred_time"))
+    if state_days is not None:
+        rows = (rows.withColumn("occupancy_date", F.col("occupancy_date").cast("timestamp"))
+                .withWatermark("occupancy_date", f"{int(state_days)} days"))
     best = F.min_by(F.struct(*VALUE_COLUMNS), rank_key()).alias("_best")
-    return rows.groupBy(*KEY).agg(best).select(*KEY, "_best.*")
+    out = rows.groupBy(*KEY).agg(best).select(*KEY, "_best.*")
+    if state_days is not None:
+        out = out.withColumn("occupancy_date", F.to_date("occupancy_date"))
+    return out
 
 
 def upsert_current(batch: DataFrame, table: str) -> None:
@@ -68,12 +81,13 @@ def upsert_current(batch: DataFrame, table: str) -> None:
 
 def current_prediction_stream(spark: SparkSession, source_dir: str, table: str,
                               checkpoint: str, available_now: bool = True,
-                              max_files: int | None = None) -> StreamingQuery:
+                              max_files: int | None = None,
+                              state_days: int | None = None) -> StreamingQuery:
     """Start the stream from log files in ``source_dir`` into the current table."""
     reader = spark.readStream.schema(FORECAST_SCORES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    state = newest_per_key(reader.parquet(source_dir))
+    state = newest_per_key(reader.parquet(source_dir), state_days)
     writer = (state.writeStream.outputMode("update")
               .foreachBatch(lambda df, _bid: upsert_current(df, table))
               .option("checkpointLocation", checkpoint))
