@@ -95,7 +95,8 @@ def current_predictions(log: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def actuals(panel: DataFrame) -> DataFrame:
-    """Observed occupancy by (program_id, occupancy_date)."""
+    """Observed occupancy by (program_id, occupancy_date), from the panel or from
+    :func:`bedcast.operators.panel.latest_measures`."""
     return panel.select("program_id", "occupancy_date",
                         F.col("occupied").alias("actual_occupied"),
                         F.col("occupancy_rate").alias("actual_rate"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bedcast.functions.dates import format_local_time, parse_date
 from bedcast.operators import analytics, ingest, quality
-from bedcast.operators.panel import occupancy_panel
+from bedcast.operators.panel import latest_measures
 from bedcast.plans.common import ACTUALS_SINCE, source
 from bedcast.sources import catalog as C
 from bedcast.sources.snapshot import SNAPSHOT_DATE, column_name_map, snapshot_as_raw
@@ -96,15 +96,20 @@ def ingest_freshness_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_vs_raw_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded program-days whose published counts have since changed."""
-    panel = occupancy_panel(source(spark, data_dir, "occupancy_raw")).select(
-        "program_id", "occupancy_date", F.col("occupied").alias("raw_occupied"),
-        F.col("capacity_actual").alias("raw_capacity"))
     snap = snapshot_rows(spark, data_dir)
     snap = (snap.select("program_id", "occupancy_date",
                         quality.raw_occupied(snap).alias("snapshot_occupied"),
                         quality.raw_capacity(snap).alias("snapshot_capacity"))
             .where(F.col("occupancy_date").isNotNull()).distinct())
-    joined = snap.join(panel, ["program_id", "occupancy_date"], "inner")
+    # Only program-days the snapshot holds are compared, so the raw layer is
+    # cut to them (a semi join) before its latest versions are picked.
+    keys = snap.select("program_id", "occupancy_date").distinct()
+    raw = source(spark, data_dir, "occupancy_raw").join(keys, ["program_id", "occupancy_date"],
+                                                         "left_semi")
+    stored = latest_measures(raw).select(
+        "program_id", "occupancy_date", F.col("occupied").alias("raw_occupied"),
+        F.col("capacity_actual").alias("raw_capacity"))
+    joined = snap.join(stored, ["program_id", "occupancy_date"], "inner")
     same = (F.col("raw_occupied").eqNullSafe(F.col("snapshot_occupied"))
             & F.col("raw_capacity").eqNullSafe(F.col("snapshot_capacity")))
     return joined.where(~same).select("program_id", "occupancy_date", "raw_occupied",

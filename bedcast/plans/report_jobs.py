@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bedcast.operators import predictions as PR, quality, report as RP
 from bedcast.plans.common import (ACTUALS_SINCE, REPORT_AS_OF, REPORT_END, save_table,
                                   source)
-from bedcast.plans.panel_jobs import build_panel
+from bedcast.operators.panel import latest_measures
 from bedcast.session import ensure_checkpoint_dir, lake_dir
 from bedcast.sources import sinks
 from bedcast.sources.tables import FORECAST_SCORES
@@ -127,23 +127,28 @@ def report_filter_options(spark: SparkSession, data_dir: str, locations=None,
     return RP.filter_options(report(spark, data_dir), locations, orgs)
 
 
+def observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest observed measures per program-day of the raw layer."""
+    return latest_measures(source(spark, data_dir, "occupancy_raw"))
+
+
 def forecast_vs_actual(spark: SparkSession, data_dir: str,
                        since: dt.date = ACTUALS_SINCE) -> DataFrame:
     """Every ranked prediction since ``since`` beside the observed occupancy."""
     recent = log(spark, data_dir).where(F.col("occupancy_date") >= F.lit(since))
-    return PR.predictions_vs_actuals(PR.rank_predictions(recent), build_panel(spark, data_dir),
+    return PR.predictions_vs_actuals(PR.rank_predictions(recent), observed(spark, data_dir),
                                      since)
 
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and baseline error against actuals by lead time."""
-    return PR.error_by_horizon(log(spark, data_dir), build_panel(spark, data_dir))
+    return PR.error_by_horizon(log(spark, data_dir), observed(spark, data_dir))
 
 
 def full_threshold_max_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability cut-off for 'full' that maximises F1 against actuals."""
     preds = PR.distinct_log(log(spark, data_dir)).select("program_id", "occupancy_date", "Yes")
-    obs = PR.actuals(build_panel(spark, data_dir))
+    obs = PR.actuals(observed(spark, data_dir))
     scored = (preds.join(obs, ["program_id", "occupancy_date"], "inner")
               .withColumn("is_full", F.coalesce(F.col("actual_rate") == 100.0, F.lit(False))))
     return PR.threshold_max_f1(scored)
