@@ -58,6 +58,12 @@ def reconcile(df: DataFrame) -> DataFrame:
     return model_agreement(cap_to_capacity(df))
 
 
+def stamp_run(df: DataFrame, now) -> DataFrame:
+    """Add ``pred_time``, the run's instant; format it for display with
+    :func:`bedcast.functions.dates.format_local_time`."""
+    return df.withColumn("pred_time", F.lit(now).cast("timestamp"))
+
+
 def rank_predictions(log: DataFrame) -> DataFrame:
     """Distinct log rows with ``pred_at`` (instant of the local run time) and
     ``pred_rank`` (1 = newest run) within each (pkey, occupancy_date).

@@ -87,3 +87,13 @@ def join_weather(features: DataFrame, weather: DataFrame, date_col: str = "occup
     w = weather.select(F.col(weather_date).alias("_wdate"), *TEMPS)
     return (features.join(F.broadcast(w), F.col(date_col) == F.col("_wdate"), "left")
             .drop("_wdate"))
+
+
+def weather_spine(features: DataFrame, weather: DataFrame,
+                  date_col: str = "occupancy_date") -> DataFrame:
+    """The distinct feature dates, in order, with their weather; ``gap`` marks a
+    date whose weather is missing (no row or no temp_min)."""
+    dates = features.select(F.col(date_col).alias("date")).distinct()
+    return (dates.join(weather.select("date", *TEMPS), "date", "left")
+            .withColumn("gap", F.col("temp_min").isNull())
+            .orderBy("date"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bedcast.models import recipe as RC, registry, search as S
 from bedcast.operators import panel as P
-from bedcast.operators.predictions import reconcile
+from bedcast.operators.predictions import reconcile, stamp_run
 from bedcast.operators.weather import join_weather
 from bedcast.plans.common import FEATURE_AS_OF, LOAD_NOW, STUDY_ORGS
 from bedcast.plans.panel_jobs import build_panel, training_table
@@ -186,8 +186,8 @@ def daily_forecast_scoring(spark: SparkSession, data_dir: str,
         *ids.columns, F.col("pred_label").alias("pred_fully_occupied"),
         (1 - F.col("p_yes")).alias("No"), F.col("p_yes").alias("Yes"))
     s2 = score_rows(occ.model, s1, "occupied").select(*s1.columns, "pred_occupied")
-    rows = (reconcile(s2.withColumn("pred_capacity_actual", F.col("avg_capacity_actual_l7d")))
-            .withColumn("pred_time", F.lit(now).cast("timestamp"))
+    rows = (stamp_run(reconcile(s2.withColumn("pred_capacity_actual",
+                                              F.col("avg_capacity_actual_l7d"))), now)
             .withColumn("program_id", F.col("program_id").cast("long"))
             .withColumn("location_id", F.col("location_id").cast("long"))
             .select(*SCORED_COLUMNS))

@@ -154,3 +154,12 @@ def test_kpis_label_by_value(spark):
     out = {r["capacity_kind"]: r for r in RP.capacity_kpis(rows).collect()}
     assert out["Bed"]["total_capacity"] == 20.0 and out["Bed"]["occupancy_rate"] == 0.5
     assert out["Room"]["total_occupied"] == 15.0 and out["Room"]["occupancy_rate"] == 0.75
+
+
+def test_weather_spine_marks_gaps(spark):
+    from bedcast.operators.weather import weather_spine
+    feats = spark.createDataFrame([(D(2024, 1, d),) for d in (3, 1, 2, 2)], "occupancy_date date")
+    weather = spark.createDataFrame([(D(2024, 1, 1), 1.0, 2.0, 1.5), (D(2024, 1, 3), None, 2.0, None)],
+                                    "date date, temp_min double, temp_max double, temp_avg double")
+    got = [(r["date"].day, r["gap"]) for r in weather_spine(feats, weather).collect()]
+    assert got == [(1, False), (2, True), (3, True)]
