@@ -63,14 +63,14 @@ def latest_versions(raw: DataFrame, keys=("program_id", "occupancy_date")) -> Da
 def dimension_ids(df: DataFrame, dims=DIMENSIONS) -> DataFrame:
     """Lookup (dimension, value, id): dense ranks from 1 in code-point order.
 
-    Ranks are computed over the distinct values only, partitioned by the
-    dimension, so the window never sees more than a dimension's domain.
+    One scan unpivots the dimension columns into (dimension, value) pairs,
+    de-duplicated map-side; ranks are computed over the distinct values only,
+    partitioned by the dimension, so the window never sees more than a
+    dimension's domain.
     """
-    parts = None
-    for name, _ in dims:
-        part = (df.select(F.lit(name).alias("dimension"), F.col(name).alias("value"))
-                .where(F.col("value").isNotNull()).distinct())
-        parts = part if parts is None else parts.unionByName(part)
+    pairs = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value"))
+                      for name, _ in dims])
+    parts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct())
     w = Window.partitionBy("dimension").orderBy("value")
     return parts.withColumn("id", F.dense_rank().over(w).cast("long"))
 

@@ -71,15 +71,16 @@ def restatements(raw: DataFrame) -> DataFrame:
 def late_rows(raw: DataFrame) -> DataFrame:
     """Rows first loaded in a later batch than the first load of their day.
 
-    Both "first" values are small aggregates joined back, so a day holding
-    many rows never becomes a single window partition.
+    A day's first batch is a per-day aggregate (one row per calendar day,
+    broadcast); a program-day's first load is a window over (program, day).
+    No window or join key is the day alone, so a day holding many rows never
+    becomes a single partition.
     """
     day_first = raw.groupBy("occupancy_date").agg(F.min("extract_date").alias("_day_first"))
-    key_first = raw.groupBy("program_id", "occupancy_date").agg(
-        F.min("extract_date").alias("_key_first"))
+    per_key = Window.partitionBy("program_id", "occupancy_date")
     late = (raw.select("program_id", "occupancy_date", "extract_date")
-            .join(key_first, ["program_id", "occupancy_date"])
-            .join(day_first, "occupancy_date")
+            .withColumn("_key_first", F.min("extract_date").over(per_key))
+            .join(F.broadcast(day_first), "occupancy_date")
             .where((F.col("extract_date") == F.col("_key_first"))
                    & (F.col("extract_date") > F.col("_day_first"))))
     return (late.groupBy("occupancy_date")
