@@ -1,7 +1,8 @@
 """Incremental loading of the published snapshot into the raw layer.
 
-The high-water mark is a one-row aggregate; it is broadcast to the snapshot
-scan, so the source is never shuffled to decide what is new.
+The high-water mark is a one-row aggregate used as a scalar subquery in the
+snapshot's filter, so the source is never shuffled or joined to decide what
+is new.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ def incremental_extract(source: DataFrame, mark: DataFrame,
                         date_col: str = "occupancy_date") -> DataFrame:
     """Source rows dated strictly after the mark (all dated rows when it is null).
 
-    Rows for days already loaded are never taken, even when restated.
+    Rows for days already loaded are never taken, even when restated.  The
+    mark enters as a scalar subquery, evaluated once and shipped as a value.
     """
     d = F.col(date_col)
-    return (source.crossJoin(F.broadcast(mark))
-            .where(d.isNotNull() & (F.col("mark").isNull() | (d > F.col("mark"))))
-            .drop("mark"))
+    m = mark.select("mark").scalar()
+    return source.where(d.isNotNull() & (m.isNull() | (d > m)))
 
 
 def freshness_status(source: DataFrame, mark: DataFrame,
@@ -41,17 +42,16 @@ def freshness_status(source: DataFrame, mark: DataFrame,
     'unchanged' (source ends on the mark) or 'stale' (source ends before it).
     """
     d = F.col(date_col)
-    src = (source.crossJoin(F.broadcast(mark))
-           .agg(F.max(d).alias("source_max"),
-                F.count_if(d.isNotNull()).alias("_dated"),
-                F.count_if(d.isNotNull() & (F.col("mark").isNull() | (d > F.col("mark"))))
-                .alias("new_rows")))
+    m = mark.select("mark").scalar()
+    src = source.agg(F.max(d).alias("source_max"),
+                     F.count_if(d.isNotNull()).alias("_dated"),
+                     F.count_if(d.isNotNull() & (m.isNull() | (d > m))).alias("new_rows"))
     status = (F.when(F.col("_dated") == 0, F.lit("empty"))
               .when(F.col("new_rows") > 0, F.lit("new"))
               .when(F.col("source_max") == F.col("mark"), F.lit("unchanged"))
               .otherwise(F.lit("stale")))
-    return mark.crossJoin(src).select("mark", "source_max", "new_rows",
-                                      status.alias("status"))
+    return (src.withColumn("mark", m)
+            .select("mark", "source_max", "new_rows", status.alias("status")))
 
 
 def union_years(*tables: DataFrame) -> DataFrame:

@@ -150,7 +150,8 @@ def threshold_max_f1(scored: DataFrame, prob: str = "Yes", label: str = "is_full
     A row is called full when ``prob >= threshold``.  Counts per distinct
     probability are accumulated from the top down in two exact steps that stay
     distributed: a running sum inside each of ``buckets`` probability bands,
-    plus the totals of all higher bands (a table of at most ``buckets`` rows).
+    plus the totals of all higher bands (a table of at most ``buckets`` + 1
+    rows); overall totals are scalar subqueries.
     Ties in F1 go to the smallest threshold.
     """
     per_value = (scored.where(F.col(prob).isNotNull())
@@ -165,14 +166,14 @@ def threshold_max_f1(scored: DataFrame, prob: str = "Yes", label: str = "is_full
     offsets = band_totals.select(
         "_band", F.coalesce(F.sum("_btp").over(above), F.lit(0)).alias("_otp"),
         F.coalesce(F.sum("_bfp").over(above), F.lit(0)).alias("_ofp"))
-    totals = per_value.agg(F.sum("tp_at").alias("_pos"),
-                           F.sum(F.col("tp_at") + F.col("fp_at")).alias("_rows"))
+    positives = per_value.agg(F.sum("tp_at")).scalar()
+    all_rows = per_value.agg(F.sum(F.col("tp_at") + F.col("fp_at"))).scalar()
     in_band = Window.partitionBy("_band").orderBy(F.col(prob).desc()).rowsBetween(
         Window.unboundedPreceding, 0)
     cum = (per_value.join(F.broadcast(offsets), "_band")
            .withColumn("tp", F.sum("tp_at").over(in_band) + F.col("_otp"))
            .withColumn("fp", F.sum("fp_at").over(in_band) + F.col("_ofp"))
-           .crossJoin(F.broadcast(totals)))
+           .withColumn("_pos", positives).withColumn("_rows", all_rows))
     scoredf = (cum.withColumn("precision", F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")))
                .withColumn("recall", F.try_divide(F.col("tp"), F.col("_pos")))
                .withColumn("f1", F.try_divide(2 * F.col("tp"),

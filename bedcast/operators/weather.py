@@ -56,17 +56,18 @@ def fill_weather_gaps(latest: DataFrame, as_of: dt.date, horizon: int = 5,
 
     A day is a gap when it has no row or no temp_min.  'all' fills every gap
     with the mean of each temperature over ``latest``; 'last' fills only the
-    latest gap.  ``filled`` says whether values were supplied.  The spine and
-    the means are single small tables and are broadcast.
+    latest gap.  ``filled`` says whether values were supplied.  The spine has
+    ``horizon`` rows; the means are scalar subqueries.
     """
     if fill not in ("all", "last"):
         raise ValueError("fill must be 'all' or 'last'")
     spark = latest.sparkSession
     spine = spark.range(1).select(F.explode(F.sequence(
         F.lit(as_of), F.lit(as_of + dt.timedelta(days=horizon - 1)))).alias("date"))
-    means = latest.agg(*[F.avg(c).alias(f"_mean_{c}") for c in TEMPS])
-    joined = (spine.join(latest, "date", "left").crossJoin(F.broadcast(means))
+    joined = (spine.join(latest, "date", "left")
               .withColumn("_gap", F.col("temp_min").isNull()))
+    for c in TEMPS:
+        joined = joined.withColumn(f"_mean_{c}", latest.agg(F.avg(c)).scalar())
     if fill == "all":
         target = F.col("_gap")
     else:

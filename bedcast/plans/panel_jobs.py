@@ -87,8 +87,8 @@ def program_history(spark: SparkSession, data_dir: str, program_id: int | None =
     """
     panel = build_panel(spark, data_dir)
     if program_id is None:
-        chosen = panel.agg(F.min("program_id").alias("program_id"))
-        rows = panel.join(F.broadcast(chosen), "program_id", "left_semi")
+        chosen = panel.agg(F.min("program_id")).scalar()
+        rows = panel.where(F.col("program_id") == chosen)
     else:
         rows = panel.where(F.col("program_id") == program_id)
     if on is not None:
