@@ -68,9 +68,14 @@ def train(spark: SparkSession, data_dir: str, kind: str,
     return registry.TrainedModel(kind, model, recipe, S.leaderboard_for(result), stack, info)
 
 
+# Bumped whenever the recipe, the candidates or the stacks change, so saved
+# models of an older definition are never picked up.
+MODEL_DEFINITION = "search-v3"
+
+
 def _identity(data_dir: str) -> str:
-    return registry.data_identity([source_path(data_dir, "occupancy_raw"),
-                                   source_path(data_dir, "weather_history")])
+    return MODEL_DEFINITION + "-" + registry.data_identity(
+        [source_path(data_dir, "occupancy_raw"), source_path(data_dir, "weather_history")])
 
 
 def trained(spark: SparkSession, data_dir: str, kind: str) -> registry.TrainedModel:
