@@ -45,3 +45,11 @@ def test_weather_join_keeps_every_feature_row(spark, sf001):
     joined = weather_jobs.features_with_weather(spark, sf001)
     feats = panel_jobs.features(spark, sf001)
     assert joined.count() == feats.count()
+
+
+def test_checkpoint_still_works_after_a_load(spark, sf0001):
+    # A load followed by model-table checkpointing in one session.
+    from bedcast.plans import model_jobs, weather_jobs as W
+    W.weather_forecast_ingest(spark, sf0001).count()
+    train, _ = model_jobs._splits(spark, sf0001)
+    assert train.count() > 0
