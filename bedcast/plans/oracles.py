@@ -54,7 +54,13 @@ def _parts() -> dict[str, str]:
         f"FROM (SELECT CAST({c} AS VARCHAR) AS v FROM sc) s "
         f"WHERE NOT EXISTS (SELECT 1 FROM tr WHERE CAST(tr.{c} AS VARCHAR) IS NOT DISTINCT FROM s.v) "
         f"GROUP BY v" for c in KEY_IDS)
+    predictors = KEY_IDS + ["temp_min", "temp_max", "temp_avg"]
+    constants = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(min({c}) AS VARCHAR) AS value, "
+        f"min({c}) IS NOT DISTINCT FROM max({c}) AS single FROM tr" for c in predictors)
     return {
+        "constant_predictors": "SELECT column_name, value FROM (\n" + constants
+                               + "\n) WHERE single",
         "snapshot": _read("snapshot"),
         "report": _read("report"),
         "training": _read("training"),
