@@ -41,7 +41,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     nodes = staged(nodes, "shingle-nodes")
 
     prefixes = nodes.select("node", "n_shingles", F.size("shared").alias("n_shared"), "weight",
-                            F.size("rare").alias("n_rare"), F.explode("rare").alias("shingle"))
+                            F.size("rare").alias("n_rare"), F.posexplode("rare").alias("at", "shingle"))
     groups = (prefixes.groupBy("shingle")
               .agg(F.count("*").alias("n_nodes"), F.max(F.struct("weight", "node")).alias("typical"))
               .where("n_nodes > 1"))
@@ -50,22 +50,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     links = staged(_verified(stars, nodes, percent), "links")
     labels = label_components(links)
 
-    # What a node shares with no other node bounds how much it can share with any of them.
+    def shared_at_least(n, other):
+        return F.ceil((n + other) * percent / (100 + percent))
+
+    # What a node shares with no other node bounds how much it can share with any of them; and the
+    # first shingle that two nodes share comes the earlier in both, the more they have to share.
     bounds = (met.groupBy("node").agg(F.first("n_shingles").alias("n"),
                                       (F.first("n_shared") - F.first("n_rare") + F.count("*")).alias("most_shared"))
               .withColumn("largest", F.floor(F.col("most_shared") * (100 + percent) / percent) - F.col("n"))
               .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    open_groups = met.select("shingle", "node").join(bounds, "node")
+    place = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - F.col("n_rare") + F.col("at")
+    open_groups = met.select("shingle", "node", place.alias("place")).join(bounds, "node")
     for _ in range(3):
         smallest = (open_groups.groupBy("shingle")
                     .agg(F.min("n").alias("smallest"), F.min("label").alias("low"), F.max("label").alias("high"))
                     .where("low <> high"))
         open_groups = (open_groups.join(smallest, "shingle").where("largest >= smallest")
+                       .where(F.col("place") <= F.col("n") - shared_at_least(F.col("n"), F.col("smallest")))
                        .drop("smallest", "low", "high"))
     open_groups = staged(open_groups, "open-groups")
     a, b = open_groups.alias("a"), open_groups.alias("b")
+    least = shared_at_least(F.col("a.n"), F.col("b.n"))
     rest = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") < F.col("b.label"))
-                   & (F.col("a.n") <= F.col("b.largest")) & (F.col("b.n") <= F.col("a.largest")))
+                   & (F.col("a.n") <= F.col("b.largest")) & (F.col("b.n") <= F.col("a.largest"))
+                   & (F.col("a.place") <= F.col("a.n") - least) & (F.col("b.place") <= F.col("b.n") - least))
             .select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct())
     links = links.unionByName(staged(_verified(rest, nodes, percent), "late-links"))
 
