@@ -13,12 +13,12 @@ import hashlib
 import json
 import os
 
-from pyarrow import fs as pafs
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bedcast.session import table_path
+from bedcast.sources import files
 
 
 @dataclasses.dataclass
@@ -32,16 +32,9 @@ class TrainedModel:
 
 
 def data_identity(paths: list[str]) -> str:
-    """Short hash of the paths, sizes and modification times of input tables."""
-    parts = []
-    for p in paths:
-        if "://" in p:
-            filesystem, q = pafs.FileSystem.from_uri(p)
-        else:
-            filesystem, q = pafs.LocalFileSystem(), os.path.abspath(p)
-        info = filesystem.get_file_info(q)
-        parts.append(f"{q}:{info.size}:{info.mtime_ns}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    """Short hash of the paths, sizes and modification times of all files of the input tables."""
+    states = [state for path in paths for state in files.file_states(path)]
+    return hashlib.sha1(json.dumps([paths, states]).encode()).hexdigest()[:16]
 
 
 def model_dir(spark: SparkSession, identity: str, kind: str) -> str:
@@ -64,12 +57,8 @@ def save(spark: SparkSession, folder: str, trained: TrainedModel) -> None:
 
 
 def exists(folder: str) -> bool:
-    marker = os.path.join(folder, "info", "_SUCCESS")
-    if "://" in marker:
-        filesystem, q = pafs.FileSystem.from_uri(marker)
-    else:
-        filesystem, q = pafs.LocalFileSystem(), marker
-    return filesystem.get_file_info(q).type == pafs.FileType.File
+    """Whether a complete model was saved under ``folder``; its info is written last."""
+    return files.exists(os.path.join(folder, "info", "_SUCCESS"))
 
 
 def load(spark: SparkSession, folder: str, kind: str) -> TrainedModel:
@@ -77,8 +66,8 @@ def load(spark: SparkSession, folder: str, kind: str) -> TrainedModel:
     info = json.loads(spark.read.text(os.path.join(folder, "info")).first()[0])
     return TrainedModel(
         kind=kind,
-        model=PipelineModel.load(os.path.join(folder, "model")),
-        recipe=PipelineModel.load(os.path.join(folder, "recipe")),
+        model=PipelineModel.read().session(spark).load(os.path.join(folder, "model")),
+        recipe=PipelineModel.read().session(spark).load(os.path.join(folder, "recipe")),
         leaderboard=spark.read.parquet(os.path.join(folder, "leaderboard")),
         stack=spark.read.parquet(os.path.join(folder, "stack")),
         info=info)

@@ -40,13 +40,8 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -22,6 +22,7 @@ from bedcast.sources.tables import source_path
 
 KINDS = ("full", "occupied")
 DEPLOYED_STACK = {"full": "stack_all", "occupied": "stack_best_of_family"}
+# Only the time-capped search has a limit; the models that are used train until they are done.
 PER_MODEL_LIMIT_S = 60.0
 
 
@@ -41,7 +42,7 @@ def _splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def train(spark: SparkSession, data_dir: str, kind: str,
-          limit_s: float | None = PER_MODEL_LIMIT_S,
+          limit_s: float | None = None,
           candidates: list[S.Candidate] | None = None) -> registry.TrainedModel:
     """Fit the recipe on train, search the candidates, deploy the stack."""
     train_rows, _ = _splits(spark, data_dir)
@@ -70,7 +71,7 @@ def train(spark: SparkSession, data_dir: str, kind: str,
 
 # Bumped whenever the recipe, the candidates or the stacks change, so saved
 # models of an older definition are never picked up.
-MODEL_DEFINITION = "search-v3"
+MODEL_DEFINITION = "search-v4"
 
 
 def _identity(data_dir: str) -> str:
@@ -78,13 +79,24 @@ def _identity(data_dir: str) -> str:
         [source_path(data_dir, "occupancy_raw"), source_path(data_dir, "weather_history")])
 
 
+# Models as they were trained in this process, by the folder they were saved in.
+_in_memory: dict[str, registry.TrainedModel] = {}
+
+
+def never_saved(spark: SparkSession, data_dir: str, kind: str) -> registry.TrainedModel:
+    """The model as it came out of training, which no file has been between."""
+    folder = registry.model_dir(spark, _identity(data_dir), kind)
+    if folder not in _in_memory:
+        _in_memory[folder] = train(spark, data_dir, kind)
+    return _in_memory[folder]
+
+
 def trained(spark: SparkSession, data_dir: str, kind: str) -> registry.TrainedModel:
     """The saved model trained on these inputs; trains and saves it when missing."""
     folder = registry.model_dir(spark, _identity(data_dir), kind)
     if registry.exists(folder):
         return registry.load(spark, folder, kind)
-    fresh = train(spark, data_dir, kind)
-    registry.save(spark, folder, fresh)
+    registry.save(spark, folder, never_saved(spark, data_dir, kind))
     return registry.load(spark, folder, kind)
 
 
@@ -135,7 +147,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     session, and score the hold-out split with both versions."""
     ensure_checkpoint_dir(spark)
     folder = run_folder(spark, "model-roundtrip")
-    before = {k: trained(spark, data_dir, k) for k in KINDS}
+    before = {k: never_saved(spark, data_dir, k) for k in KINDS}
     for k, m in before.items():
         registry.save(spark, os.path.join(folder, k), m)
     other = spark.newSession()

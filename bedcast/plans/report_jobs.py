@@ -11,6 +11,7 @@ from bedcast.operators import predictions as PR, quality, report as RP
 from bedcast.plans.common import (ACTUALS_SINCE, REPORT_AS_OF, REPORT_END, save_table,
                                   source)
 from bedcast.operators.panel import latest_measures
+from bedcast.plans.panel_jobs import build_panel
 from bedcast.session import ensure_checkpoint_dir, lake_dir
 from bedcast.sources import sinks
 from bedcast.sources.tables import FORECAST_SCORES
@@ -154,9 +155,25 @@ def full_threshold_max_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.threshold_max_f1(scored)
 
 
+def forecast_accuracy_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and bias of the logged predictions per location and week, to show where models drift.
+
+    Every run and lead time counts.  Predictions are taken as logged; rows
+    without a prediction or an actual are left out.
+    """
+    preds = (PR.distinct_log(log(spark, data_dir)).where("pred_occupied is not null")
+             .select("program_id", "occupancy_date", "location_id", "pred_occupied"))
+    actual = (build_panel(spark, data_dir).where("occupied is not null")
+              .select("program_id", "occupancy_date", "occupied"))
+    error = F.col("pred_occupied") - F.col("occupied")
+    return (preds.join(actual, ["program_id", "occupancy_date"])
+            .groupBy("location_id", F.date_trunc("week", "occupancy_date").cast("date").alias("week"))
+            .agg(F.count("*").alias("rows"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")))
+
+
 def prediction_log_compaction(spark: SparkSession, log_path: str, output_root: str,
                               table: str = "prediction_log") -> DataFrame:
-    """Rewrite a prediction log without repeated rows, one folder per forecast month.
+    """Rewrite a prediction log without repeated rows, ordered by forecast day.
 
     The compacted log becomes the new version of the catalog table ``table``
     in one switch after the write (see ``sinks.replace_table``).  Compacting
@@ -164,16 +181,16 @@ def prediction_log_compaction(spark: SparkSession, log_path: str, output_root: s
     """
     ensure_checkpoint_dir(spark)
     logdf = spark.read.schema(FORECAST_SCORES).parquet(log_path)
-    distinct = PR.distinct_log(logdf).withColumn(
-        "forecast_month", F.date_format("occupancy_date", "yyyy-MM"))
-    version = sinks.replace_table(spark, distinct.repartition("forecast_month"), table,
-                                  output_root, partition_by=["forecast_month"])
-    return spark.read.parquet(version).drop("forecast_month")
+    # Ranges of days and keys: a busy month is split, and a reader of some days skips the other files.
+    ordered = (PR.distinct_log(logdf).repartitionByRange("occupancy_date", "pkey")
+               .sortWithinPartitions("occupancy_date", "pkey"))
+    version = sinks.replace_table(spark, ordered, table, output_root)
+    return spark.read.schema(ordered.schema).parquet(version)
 
 
 def compact_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed prediction log of ``data_dir`` into the lake's
-    ``prediction_log`` table, one folder per forecast month."""
+    ``prediction_log`` table."""
     from bedcast.session import table_path
     from bedcast.sources.tables import source_path
     return prediction_log_compaction(spark, source_path(data_dir, "forecast_scores"),

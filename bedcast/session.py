@@ -56,8 +56,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...)")
-    if value.startswith("file:"):
-        value = value[len("file:"):]
     return value.rstrip("/")
 
 

@@ -26,7 +26,7 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
         path = tempfile.mkdtemp(prefix="bedcast-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
+        session.sparkContext.setCheckpointDir(path)
     lake = tempfile.mkdtemp(prefix="bedcast-test-lake-")
     session.conf.set("spark.bedcast.lake.dir", lake)
     yield session
