@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bedcast.llm.blocks import Block, answers, ask, bucket_bits, text_blocks
 from bedcast.llm.storage import staged
-from bedcast.llm.words import BYTE_VALUES, rolling_sums, span_hashes
+from bedcast.llm.words import BYTE_VALUES, mix, rolling_sums, span_hashes
 
 _LAST = np.uint64((1 << 64) - 1)
 
@@ -60,7 +60,8 @@ class Parse:
         begin = np.flatnonzero(np.diff(trigger, prepend=-1))
         self.first, self.last = starts[begin], starts[np.append(begin[1:], len(starts)) - 1]
         self.doc = order[np.searchsorted(block.ends, self.first, "right")]
-        triggers = hashes[trigger[begin]]
+        # Triggers are small numbers, being minima; mixed again, they spread evenly over the buckets.
+        triggers = mix(hashes[trigger[begin]])
         contents = span_hashes(self.sums, self.first, self.last + length) & np.uint64((1 << 40) - 1)
         by = np.lexsort((self.doc, contents, triggers))
         new = (np.diff(triggers[by], prepend=~triggers[by[:1]]) != 0) | (
