@@ -1,7 +1,7 @@
 """Dropping lines that many documents share but for a few fields, with a tree of line templates.
 
 As in log parsing, a line is led down a tree of fixed depth: by its number of
-tokens, then by each of its leading tokens, where tokens with digits count as
+tokens (what single spaces part), then by each of its leading tokens, where tokens with digits count as
 one variable.  In every leaf, the commonest token of each position makes the
 template; positions without a common one are variable.  A line belongs to the
 template if it agrees with it in enough positions.
@@ -24,8 +24,9 @@ DEPTH = 3
 
 def _leaf(line: Column) -> Column:
     """The leaf a line falls into; null for lines that end before the leaves."""
-    size = F.size(F.split(F.trim(line), r"\s+"))
-    lead = F.regexp_replace(F.substring_index(F.trim(line), " ", DEPTH), r"\S*\d\S*", "<*>")
+    line = F.trim(line)
+    size = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    lead = F.regexp_replace(F.substring_index(line, " ", DEPTH), r"[^\s\d]*+\d\S*", "<*>")
     return F.when(size >= DEPTH, F.xxhash64(size, lead))
 
 
@@ -49,19 +50,20 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, agreement: float =
     texts = docs.select(F.col("text").cast("string").alias("text"))
     split = F.split("text", "\n")
     # Equal texts lose the same lines, so a text's hash is all that identifies it.
-    lines = (texts.select(F.xxhash64("text").alias("text_hash"), F.transform(split, _leaf).alias("leaves"),
-                          F.transform(split, lambda line: F.xxhash64(F.trim(line))).alias("hashes"))
-             .select("text_hash", F.arrays_zip(
-                 F.col("leaves").alias("leaf"), F.col("hashes").alias("line_hash"),
-                 F.transform("hashes", lambda _, i: F.xxhash64(F.get("leaves", i - 1), F.get("leaves", i + 1)))
-                 .alias("around")).alias("lines"))
-             .select("text_hash", F.posexplode("lines").alias("at", "line")).select("text_hash", "at", "line.*"))
+    own = F.transform(split, lambda line: F.struct(_leaf(line).alias("leaf"), F.xxhash64(F.trim(line)).alias("hash")))
+    lines = (texts.select(F.xxhash64("text").alias("text_hash"), own.alias("own"))
+             .select("text_hash", F.posexplode(F.arrays_zip(
+                 F.col("own"), F.concat(F.array(F.lit(None).cast("long")), F.col("own")["leaf"]).alias("before"),
+                 F.slice(F.col("own")["leaf"], F.lit(2), F.greatest(F.size("own"), F.lit(0))).alias("after")))
+                     .alias("at", "line"))
+             .select("text_hash", "at", "line.own.leaf", F.col("line.own.hash").alias("line_hash"),
+                     F.xxhash64("line.before", "line.after").alias("around")))
     lines = staged(lines.where("leaf is not null"), "lines")
 
     leaves = staged(_recurring(lines, "leaf", min_docs), "leaves")
     members = (texts.select(F.explode(split).alias("line")).withColumn("leaf", _leaf(F.col("line")))
                .join(leaves, "leaf").groupBy("leaf", F.trim("line").alias("line")).agg(F.count("*").alias("n")))
-    members = staged(members.withColumn("tokens", F.split("line", r"\s+")), "leaf-lines")
+    members = staged(members.withColumn("tokens", F.split("line", " ")), "leaf-lines")
     tokens = (members.select("leaf", "n", F.posexplode("tokens").alias("position", "token"))
               .groupBy("leaf", "position", "token").agg(F.sum("n").alias("n")))
     templates = (tokens.groupBy("leaf", "position")
