@@ -25,7 +25,7 @@ DEPTH = 3
 def _leaf(line: Column) -> Column:
     """The leaf a line falls into; null for lines that end before the leaves."""
     line = F.trim(line)
-    size = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    size = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     lead = F.regexp_replace(F.substring_index(line, " ", DEPTH), r"[^\s\d]*+\d\S*", "<*>")
     return F.when(size >= DEPTH, F.xxhash64(size, lead))
 
