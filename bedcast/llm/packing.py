@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 
 from bedcast.llm.storage import staged
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level BPE splits a text before merging, written without needless backtracking.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @functools.lru_cache(maxsize=2)
@@ -62,10 +62,16 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     """
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task, place = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+
+        def closed(text: str | None) -> np.ndarray:
+            ids = encode(text or "")
+            ids.append(end_id)
+            return np.array(ids, "<u4")
+
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = [np.array([*encode(text or ""), end_id], "<u4") for text in part.column("text").to_pylist()]
+                ids = [closed(text) for text in part.column("text").to_pylist()]
                 sizes = np.array([len(x) for x in ids], np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "task": pa.array([task] * len(ids), pa.int32()), "place": place + np.cumsum(sizes) - sizes,
