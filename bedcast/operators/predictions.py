@@ -134,6 +134,20 @@ def error_by_horizon(log: DataFrame, panel: DataFrame) -> DataFrame:
             .orderBy("lead_days"))
 
 
+def capacity_pressure(scored: DataFrame) -> DataFrame:
+    """Predicted occupied places over capacity, summed per sector and forecast day.
+
+    Predictions count up to capacity.  A row without a prediction or a capacity
+    adds its program, and nothing to either sum.
+    """
+    both = F.col("pred_capacity_actual").isNotNull() & F.col("pred_occupied_adj").isNotNull()
+    return (scored.groupBy("sector", "occupancy_date")
+            .agg(F.count_distinct("program_id").alias("programs"),
+                 F.sum(F.when(both, F.col("pred_capacity_actual"))).alias("capacity"),
+                 F.sum(F.when(both, F.col("pred_occupied_adj"))).alias("predicted_occupied"))
+            .withColumn("pressure", F.try_divide("predicted_occupied", "capacity")))
+
+
 def agreement_by_run(reconciled: DataFrame) -> DataFrame:
     """Per run: rows, rows whose models disagree, and their share."""
     return (reconciled.groupBy("pred_time")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bedcast.models import recipe as RC, registry, search as S
 from bedcast.operators import panel as P
-from bedcast.operators.predictions import reconcile, stamp_run
+from bedcast.operators.predictions import capacity_pressure, reconcile, stamp_run
 from bedcast.operators.weather import join_weather
 from bedcast.plans.common import FEATURE_AS_OF, LOAD_NOW, STUDY_ORGS
 from bedcast.plans.panel_jobs import build_panel, training_table
@@ -191,10 +191,9 @@ SCORED_COLUMNS = ["occupancy_date", "pkey", "program_id", "location_id", "pred_c
                   "pred_fully_occupied_adj", "flag", "pred_time"]
 
 
-def daily_forecast_scoring(spark: SparkSession, data_dir: str,
-                           now: dt.datetime = LOAD_NOW) -> DataFrame:
-    """Daily run: score the next five days of every cohort key with both saved
-    models, reconcile with capacity and append the rows to the prediction log."""
+def scored_run(spark: SparkSession, data_dir: str, now: dt.datetime = LOAD_NOW) -> DataFrame:
+    """The next five days of every cohort key scored with both saved models and
+    reconciled with capacity, beside all feature columns (not written)."""
     feats = scoring_features(spark, data_dir)
     full = trained(spark, data_dir, "full")
     occ = trained(spark, data_dir, "occupied")
@@ -203,11 +202,16 @@ def daily_forecast_scoring(spark: SparkSession, data_dir: str,
         *ids.columns, F.col("pred_label").alias("pred_fully_occupied"),
         (1 - F.col("p_yes")).alias("No"), F.col("p_yes").alias("Yes"))
     s2 = score_rows(occ.model, s1, "occupied").select(*s1.columns, "pred_occupied")
-    rows = (stamp_run(reconcile(s2.withColumn("pred_capacity_actual",
+    return (stamp_run(reconcile(s2.withColumn("pred_capacity_actual",
                                               F.col("avg_capacity_actual_l7d"))), now)
             .withColumn("program_id", F.col("program_id").cast("long"))
-            .withColumn("location_id", F.col("location_id").cast("long"))
-            .select(*SCORED_COLUMNS))
+            .withColumn("location_id", F.col("location_id").cast("long")))
+
+
+def daily_forecast_scoring(spark: SparkSession, data_dir: str,
+                           now: dt.datetime = LOAD_NOW) -> DataFrame:
+    """Daily run: score the next five days and append the rows to the prediction log."""
+    rows = scored_run(spark, data_dir, now).select(*SCORED_COLUMNS)
     log_path = table_path(spark, "prediction_log_runs")
     sinks.append_batch(rows, log_path, sinks.batch_id_for("scoring", now))
     batch = sinks.batch_id_for("scoring", now)
@@ -215,6 +219,11 @@ def daily_forecast_scoring(spark: SparkSession, data_dir: str,
             .select(*SCORED_COLUMNS))
 
 
+def capacity_pressure_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each sector is going to be on every day of the scored run."""
+    return capacity_pressure(scored_run(spark, data_dir))
+
+
 def novel_level_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id values met at scoring that training never saw; they map to 'new'."""
     train_rows, _ = _splits(spark, data_dir)

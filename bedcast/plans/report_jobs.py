@@ -47,10 +47,11 @@ def current(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -
     return PR.current_predictions(log(spark, data_dir), as_of)
 
 
-def current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest prediction of every key on each day from the report date onward,
+def current_predictions(spark: SparkSession, data_dir: str,
+                        as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Newest prediction of every key on each day from ``as_of`` onward,
     reconciled with capacity."""
-    return current(spark, data_dir).select(*PR.CURRENT_COLUMNS)
+    return current(spark, data_dir, as_of).select(*PR.CURRENT_COLUMNS)
 
 
 def horizon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +90,15 @@ def filtered_report(spark: SparkSession, data_dir: str, start: dt.date = REPORT_
                     end: dt.date = REPORT_END, locations=None, orgs=None,
                     programs=None) -> DataFrame:
     """The report restricted to a date range and id lists (None = all)."""
-    return RP.filter_report(report(spark, data_dir), start, end, locations, orgs, programs)
+    return RP.filter_report(report(spark, data_dir, min(start, REPORT_AS_OF)), start, end,
+                            locations, orgs, programs)
 
 
-def report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen-column prediction table shown to users."""
-    return RP.report_table(filtered_report(spark, data_dir))
+def report_table(spark: SparkSession, data_dir: str, start: dt.date = REPORT_AS_OF,
+                 end: dt.date = REPORT_END, locations=None, orgs=None,
+                 programs=None) -> DataFrame:
+    """The thirteen-column prediction table shown to users, for the days and ids they chose."""
+    return RP.report_table(filtered_report(spark, data_dir, start, end, locations, orgs, programs))
 
 
 def capacity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +137,16 @@ def observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_measures(source(spark, data_dir, "occupancy_raw"))
 
 
+def observed_on_days_of(spark: SparkSession, data_dir: str, logged: DataFrame) -> DataFrame:
+    """Latest observed measures from the first to the last forecast day of ``logged``.
+
+    The raw layer reaches back years before the log; the two days enter as
+    scalar subqueries, so older rows are dropped before the shuffle.
+    """
+    first, last = (logged.agg(f("occupancy_date")).scalar() for f in (F.min, F.max))
+    return observed(spark, data_dir).where(F.col("occupancy_date").between(first, last))
+
+
 def forecast_vs_actual(spark: SparkSession, data_dir: str,
                        since: dt.date = ACTUALS_SINCE) -> DataFrame:
     """Every ranked prediction since ``since`` beside the observed occupancy."""
@@ -143,13 +157,15 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str,
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and baseline error against actuals by lead time."""
-    return PR.error_by_horizon(log(spark, data_dir), observed(spark, data_dir))
+    logged = log(spark, data_dir)
+    return PR.error_by_horizon(logged, observed_on_days_of(spark, data_dir, logged))
 
 
 def full_threshold_max_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability cut-off for 'full' that maximises F1 against actuals."""
-    preds = PR.distinct_log(log(spark, data_dir)).select("program_id", "occupancy_date", "Yes")
-    obs = PR.actuals(observed(spark, data_dir))
+    logged = log(spark, data_dir)
+    preds = PR.distinct_log(logged).select("program_id", "occupancy_date", "Yes")
+    obs = PR.actuals(observed_on_days_of(spark, data_dir, logged))
     scored = (preds.join(obs, ["program_id", "occupancy_date"], "inner")
               .withColumn("is_full", F.coalesce(F.col("actual_rate") == 100.0, F.lit(False))))
     return PR.threshold_max_f1(scored)

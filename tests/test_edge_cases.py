@@ -13,6 +13,7 @@ from bedcast.functions.dates import forecast_date, parse_date, parse_local_time
 from bedcast.functions.text import clean_names, format_percent, id_label, trim_text
 from bedcast.operators import ingest, panel as P, predictions as PR, report as RP
 from bedcast.operators.weather import fill_weather_gaps
+from bedcast.plans import report_jobs
 
 D = dt.date
 
@@ -163,3 +164,26 @@ def test_weather_spine_marks_gaps(spark):
                                     "date date, temp_min double, temp_max double, temp_avg double")
     got = [(r["date"].day, r["gap"]) for r in weather_spine(feats, weather).collect()]
     assert got == [(1, False), (2, True), (3, True)]
+
+
+def test_capacity_pressure_leaves_incomplete_rows_out_of_both_sums(spark):
+    day = D(2024, 2, 21)
+    rows = [("Men", day, 1, 10.0, 14.0), ("Men", day, 1, 30.0, 10.0), ("Men", day, 2, 50.0, None),
+            ("Men", day, 3, None, 5.0), (None, day, 4, 0.0, 3.0), ("Youth", day, 5, None, 1.0)]
+    scored = PR.reconcile(spark.createDataFrame(
+        [(*r, "No") for r in rows],
+        "sector string, occupancy_date date, program_id long, pred_capacity_actual double, "
+        "pred_occupied double, pred_fully_occupied string"))
+    got = {r.sector: tuple(r)[2:] for r in PR.capacity_pressure(scored).collect()}
+    assert got == {"Men": (3, 40.0, 20.0, 0.5), None: (1, 0.0, 0.0, None), "Youth": (1, None, None, None)}
+
+
+def test_report_table_shows_the_chosen_days_and_ids(spark, sf0001):
+    every = report_jobs.report_table(spark, sf0001).collect()
+    place = every[0].location_id
+    chosen = report_jobs.report_table(spark, sf0001, end=D(2024, 2, 26), locations=[place]).collect()
+    assert chosen and chosen == [r for r in every
+                                 if r.location_id == place and r.occupancy_date <= D(2024, 2, 26)]
+    assert report_jobs.report_table(spark, sf0001, programs=[]).collect() == []
+    earlier = report_jobs.report_table(spark, sf0001, start=D(2024, 2, 20)).collect()
+    assert min(r.occupancy_date for r in earlier) < D(2024, 2, 25)
