@@ -53,11 +53,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     def shared_at_least(n, other):
         return F.ceil((n + other) * percent / (100 + percent))
 
-    # What a node shares with no other node bounds how much it can share with any of them; and the
-    # first shingle that two nodes share comes the earlier in both, the more they have to share.
-    bounds = (met.groupBy("node").agg(F.first("n_shingles").alias("n"),
-                                      (F.first("n_shared") - F.first("n_rare") + F.count("*")).alias("most_shared"))
-              .withColumn("largest", F.floor(F.col("most_shared") * (100 + percent) / percent) - F.col("n"))
+    # A node shares no more with another than all its shingles that occur elsewhere, in prefixes or not; and
+    # the first shingle that two nodes share comes the earlier in both, the more they have to share.
+    bounds = (met.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("n_shared").alias("n_shared"))
+              .withColumn("largest", F.floor(F.col("n_shared") * (100 + percent) / percent) - F.col("n"))
               .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     place = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 - F.col("n_rare") + F.col("at")
     open_groups = met.select("shingle", "node", place.alias("place")).join(bounds, "node")

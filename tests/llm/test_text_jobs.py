@@ -73,6 +73,22 @@ def test_near_duplicates_like_all_pairs(docs, texts):
     assert len(set(group.values())) < len(sets) - 5
 
 
+def test_unequally_extended_versions_are_linked(spark):
+    """Made-up pairs of a text with a short and a long addition, whose passages other documents also have."""
+    write = lambda name, n: [f"{name}{i}" for i in range(n)]
+    common, rows, sets = write("common", 40), [], {}
+    for pair in range(8):
+        text = write(f"t{pair}-", 104)
+        for own in (text + write(f"short{pair}-", 8), text + write(f"long{pair}-", 25),
+                    common + text[:12], text[8:] + write(f"other{pair}-", 200), text[8:] + write(f"more{pair}-", 200)):
+            sets[len(rows)] = {tuple(own[k:k + 5]) for k in range(len(own) - 4)}
+            rows.append((len(rows), " ".join(own)))
+    first = {b: min(a for a in sets if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) for b in sets}
+    assert sum(a != b for a, b in first.items()) == 8
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == first
+
+
 def test_repeated_passages_like_a_scan(docs, texts):
     seen: dict[bytes, int] = {}
     got = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
