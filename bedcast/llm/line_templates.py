@@ -1,10 +1,10 @@
 """Dropping lines that many documents share but for a few fields, with a tree of line templates.
 
-As in log parsing, a line is led down a tree of fixed depth: by its number of
-tokens (what single spaces part), then by each of its leading tokens, where tokens with digits count as
-one variable.  In every leaf, the commonest token of each position makes the
-template; positions without a common one are variable.  A line belongs to the
-template if it agrees with it in enough positions.
+As in log parsing, a line is led down a tree: by its number of tokens (what
+single spaces part), then by each of its three leading tokens, where tokens with
+digits count as one variable.  A leaf holds many templates.  Each line is a
+template itself, and it belongs to those that keep its tokens that are commonest
+in the leaf and leave the others variable.
 
 Copies of whole documents share all their lines, but those lines also have the
 same neighbours everywhere.  A template is boilerplate only if the lines around
@@ -13,7 +13,7 @@ it differ, so copies are left whole for document deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcast.llm.storage import staged
@@ -30,55 +30,62 @@ def _leaf(line: Column) -> Column:
     return F.when(size >= DEPTH, F.xxhash64(size, lead))
 
 
-def _recurring(lines: DataFrame, by: str, min_docs: int) -> DataFrame:
-    """The values of ``by`` found in enough different texts, and between different lines in half of them."""
-    return (lines.groupBy(by).agg(F.count_distinct("text_hash").alias("n_docs"),
-                                  F.count_distinct("around").alias("n_around"))
-            .where((F.col("n_docs") >= min_docs) & (2 * F.col("n_around") >= F.col("n_docs"))).select(by))
+def _templates(members: DataFrame, min_docs: int, agreement: float) -> DataFrame:
+    """``line_hash`` and ``template`` for all templates that each line of ``members`` belongs to."""
+    tokens = (members.select("leaf", "line_hash", "n", F.size("tokens").alias("size"),
+                             F.posexplode("tokens").alias("position", "token"))
+              .where(~F.col("token").rlike(r"\d")))
+    common = (tokens.groupBy("leaf", "position", "token").agg(F.sum("n").alias("often"))
+              .where(F.col("often") >= min_docs))
+    ranked = (tokens.join(common, ["leaf", "position", "token"]).groupBy("leaf", "line_hash", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("often", "position", "token")), asc=False).alias("ranked")))
+    least = F.ceil(F.col("size") * agreement).cast("int")
+    kept = (ranked.where(F.size("ranked") >= least)
+            .select("leaf", "line_hash", "ranked", F.explode(F.sequence(least, F.size("ranked"))).alias("kept")))
+    return (kept.select("line_hash", F.xxhash64("leaf", F.slice("ranked", F.lit(1), F.col("kept"))).alias("template"))
+            .unionByName(members.select("line_hash", F.col("line_hash").alias("template"))))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, agreement: float = 0.6) -> DataFrame:
     """``docs`` with every boilerplate line removed from ``text``, and ``n_lines`` and ``n_dropped``.
 
-    A template is dropped if it occurs in at least ``min_docs`` different texts,
-    and between different lines in at least half of them.  ``agreement`` is the
-    share of positions in which a line has to agree with its template.  Lines of
-    fewer than DEPTH tokens stay.  Null texts stay null and have no lines; rows
-    with null or repeated ids are treated like others; all other columns are
-    kept, except earlier ones named n_lines or n_dropped.
+    A template is dropped if it occurs in at least ``min_docs`` different texts
+    and between different lines in at least half of them.  ``agreement`` is the share of positions in which
+    a line has to agree with its template.  Lines of fewer than DEPTH tokens stay.  Null texts stay
+    null and have no lines; rows with null or repeated ids are treated like
+    others; all other columns are kept, except earlier ones named n_lines or
+    n_dropped.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
     split = F.split("text", "\n")
     # Equal texts lose the same lines, so a text's hash is all that identifies it.
-    own = F.transform(split, lambda line: F.struct(_leaf(line).alias("leaf"), F.xxhash64(F.trim(line)).alias("hash")))
-    lines = (texts.select(F.xxhash64("text").alias("text_hash"), own.alias("own"))
-             .select("text_hash", F.posexplode(F.arrays_zip(
-                 F.col("own"), F.concat(F.array(F.lit(None).cast("long")), F.col("own")["leaf"]).alias("before"),
-                 F.slice(F.col("own")["leaf"], F.lit(2), F.greatest(F.size("own"), F.lit(0))).alias("after")))
-                     .alias("at", "line"))
-             .select("text_hash", "at", "line.own.leaf", F.col("line.own.hash").alias("line_hash"),
-                     F.xxhash64("line.before", "line.after").alias("around")))
+    own = F.transform(split, lambda line: F.struct(_leaf(line).alias("leaf"), F.xxhash64(F.trim(line)).alias("line_hash"),
+                                                   F.octet_length(line).alias("bytes")))
+    lines = (texts.where("text is not null").select(F.xxhash64("text").alias("text_hash"), own.alias("own"))
+             .groupBy("text_hash").agg(F.first("own").alias("own"))
+             .select("text_hash", F.posexplode("own").alias("at", "line")).select("text_hash", "at", "line.*"))
     lines = staged(lines.where("leaf is not null"), "lines")
 
-    leaves = staged(_recurring(lines, "leaf", min_docs), "leaves")
+    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("n_docs")).where(F.col("n_docs") >= min_docs)
     members = (texts.select(F.explode(split).alias("line")).withColumn("leaf", _leaf(F.col("line")))
-               .join(leaves, "leaf").groupBy("leaf", F.trim("line").alias("line")).agg(F.count("*").alias("n")))
-    members = staged(members.withColumn("tokens", F.split("line", " ")), "leaf-lines")
-    tokens = (members.select("leaf", "n", F.posexplode("tokens").alias("position", "token"))
-              .groupBy("leaf", "position", "token").agg(F.sum("n").alias("n")))
-    templates = (tokens.groupBy("leaf", "position")
-                 .agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("total"))
-                 .groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct(
-                     "position", F.when(F.col("top.n") * 2 >= F.col("total"), F.col("top.token")).alias("token"))))
-                     .alias("template")))
-    same = F.zip_with(F.col("tokens"), F.col("template")["token"], lambda a, b: a.eqNullSafe(b))
-    fitting = (members.join(templates, "leaf")
-               .where(F.size(F.filter(same, lambda x: x)) >= agreement * F.size("tokens"))
-               .select(F.xxhash64("line").alias("line_hash")))
-
-    # Counted again without the lines that only share a leaf with the template.
-    fitting = lines.join(fitting, "line_hash")
-    dropped = (fitting.join(_recurring(fitting, "leaf", min_docs), "leaf")
+               .join(staged(leaves.select("leaf"), "leaves"), "leaf")
+               .groupBy("leaf", F.trim("line").alias("line")).agg(F.count("*").alias("n"))
+               .select("leaf", "n", F.xxhash64("line").alias("line_hash"), F.split("line", " ").alias("tokens")))
+    templates = staged(_templates(staged(members, "leaf-lines"), min_docs, agreement), "templates")
+    recurring = (lines.select("text_hash", "line_hash").join(templates, "line_hash").groupBy("template")
+                 .agg(F.count_distinct("text_hash").alias("n_docs")).where(F.col("n_docs") >= min_docs))
+    templates = staged(templates.join(recurring.select("template"), "template"), "recurring-templates")
+
+    marked = (lines.join(templates.select("line_hash", F.lit(True).alias("recurs")).distinct(), "line_hash", "left"))
+    text = Window.partitionBy("text_hash").orderBy("at")
+    before, after = (F.coalesce(near("leaf").over(text), F.lit(0)) for near in (F.lag, F.lead))
+    marked = staged(marked.withColumn("around", F.xxhash64(before, after)).where("recurs")
+                    .select("text_hash", "at", "line_hash", "around"), "recurring-lines")
+    boilerplate = (marked.where("around is not null").join(templates, "line_hash").groupBy("template")
+                   .agg(F.count_distinct("text_hash").alias("n_docs"), F.count_distinct("around").alias("n_around"))
+                   .where((F.col("n_docs") >= min_docs) & (2 * F.col("n_around") >= F.col("n_docs"))))
+    dropped = (marked.join(templates.join(boilerplate.select("template"), "template").select("line_hash").distinct(),
+                           "line_hash")
                .groupBy("text_hash").agg(F.collect_set("at").alias("dropped")))
 
     others = [F.col(f"doc.`{c}`") if c != "text" else F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(

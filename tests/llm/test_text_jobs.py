@@ -206,6 +206,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert (found[0]["n_lines"], found[0]["n_dropped"], found[200]["n_lines"], found[100]["n_dropped"]) == (3, 1, 0, 0)
 
 
+def dropped_lines(spark, texts: list[str]) -> list[set[str]]:
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [set(texts[r["doc_id"]].split("\n")) - set(r["text"].split("\n")) for r in sorted(got)]
+
+
+def made_up_line(rng: random.Random, n: int = 9) -> str:
+    return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+def test_each_recurring_line_of_a_leaf_has_its_own_template(spark):
+    rng = random.Random(1)
+    fixed = ["All rights are reserved by the owner", "All rights are void after the sale"]
+    texts = [f"{made_up_line(rng)}\n{fixed[i % 2]}\n{made_up_line(rng)}" for i in range(40)]
+    texts += [f"{made_up_line(rng)}\nAll rights are {made_up_line(rng, 4)}\n{made_up_line(rng)}" for _ in range(90)]
+    assert dropped_lines(spark, texts) == [{fixed[i % 2]} for i in range(40)] + [set()] * 90
+
+
 def cheapest(roles: list[int]) -> float:
     """Least cost over all ways to repair, found by trying them."""
     from bedcast.llm.chat_repair import COSTS, INSERT, WAYS
