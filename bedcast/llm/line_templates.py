@@ -6,9 +6,10 @@ digits count as one variable.  A leaf holds many templates.  Each line is a
 template itself, and it belongs to those that keep its tokens that are commonest
 in the leaf and leave the others variable.
 
-Copies of whole documents share all their lines, but those lines also have the
-same neighbours everywhere.  A template is boilerplate only if the lines around
-it differ, so copies are left whole for document deduplication.
+Copies of whole documents share all their lines too.  A template is boilerplate
+only if it stands in texts that mostly consist of other lines, and if what lies
+outside the run of recurring lines differs, so copies are left whole for
+document deduplication.
 """
 
 from __future__ import annotations
@@ -50,7 +51,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, agreement: float =
     """``docs`` with every boilerplate line removed from ``text``, and ``n_lines`` and ``n_dropped``.
 
     A template is dropped if it occurs in at least ``min_docs`` different texts
-    and between different lines in at least half of them.  ``agreement`` is the share of positions in which
+    with surroundings, and in different ones in at least half of them.
+    Surroundings are the nearest lines that do not recur; a text that mostly
+    consists of recurring lines has none.  ``agreement`` is the share of positions in which
     a line has to agree with its template.  Lines of fewer than DEPTH tokens stay.  Null texts stay
     null and have no lines; rows with null or repeated ids are treated like
     others; all other columns are kept, except earlier ones named n_lines or
@@ -76,10 +79,13 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, agreement: float =
                  .agg(F.count_distinct("text_hash").alias("n_docs")).where(F.col("n_docs") >= min_docs))
     templates = staged(templates.join(recurring.select("template"), "template"), "recurring-templates")
 
-    marked = (lines.join(templates.select("line_hash", F.lit(True).alias("recurs")).distinct(), "line_hash", "left"))
-    text = Window.partitionBy("text_hash").orderBy("at")
-    before, after = (F.coalesce(near("leaf").over(text), F.lit(0)) for near in (F.lag, F.lead))
-    marked = staged(marked.withColumn("around", F.xxhash64(before, after)).where("recurs")
+    marked = (lines.join(templates.select("line_hash", F.lit(True).alias("recurs")).distinct(), "line_hash", "left")
+              .withColumn("single", F.when(F.col("recurs").isNull(), F.col("line_hash"))))
+    text = Window.partitionBy("text_hash")
+    before, after = (F.coalesce(F.last("single", ignorenulls=True).over(text.orderBy(order)), F.lit(0))
+                     for order in (F.asc("at"), F.desc("at")))
+    mostly_own = 2 * F.sum(F.when(F.col("recurs"), F.col("bytes")).otherwise(0)).over(text) <= F.sum("bytes").over(text)
+    marked = staged(marked.withColumn("around", F.when(mostly_own, F.xxhash64(before, after))).where("recurs")
                     .select("text_hash", "at", "line_hash", "around"), "recurring-lines")
     boilerplate = (marked.where("around is not null").join(templates, "line_hash").groupBy("template")
                    .agg(F.count_distinct("text_hash").alias("n_docs"), F.count_distinct("around").alias("n_around"))

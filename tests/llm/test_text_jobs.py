@@ -223,6 +223,15 @@ def test_each_recurring_line_of_a_leaf_has_its_own_template(spark):
     assert dropped_lines(spark, texts) == [{fixed[i % 2]} for i in range(40)] + [set()] * 90
 
 
+def test_shared_headers_of_many_lines_go_and_edited_copies_stay(spark):
+    rng = random.Random(2)
+    header = [made_up_line(rng, 5) for _ in range(4)]
+    texts = ["\n".join([*header[:2], "", *header[2:], "", *(made_up_line(rng) for _ in range(5))]) for _ in range(20)]
+    copy = [made_up_line(rng) for _ in range(8)]
+    texts += ["\n".join([*copy[:i % 8], made_up_line(rng), *copy[i % 8 + 1:]]) for i in range(20)]
+    assert dropped_lines(spark, texts) == [set(header)] * 20 + [set()] * 20
+
+
 def cheapest(roles: list[int]) -> float:
     """Least cost over all ways to repair, found by trying them."""
     from bedcast.llm.chat_repair import COSTS, INSERT, WAYS
