@@ -1,7 +1,7 @@
 """Dropping lines that many documents share but for a few fields, with a tree of line templates.
 
 As in log parsing, a line is led down a tree: by its number of tokens (what
-single spaces part), then by each of its three leading tokens, where tokens with
+single spaces part), then by up to three leading tokens, where tokens with
 digits count as one variable.  A leaf holds many templates.  Each line is a
 template itself, and it belongs to those that keep its tokens that are commonest
 in the leaf and leave the others variable.
@@ -24,11 +24,11 @@ DEPTH = 3
 
 
 def _leaf(line: Column) -> Column:
-    """The leaf a line falls into; null for lines that end before the leaves."""
+    """The leaf a line falls into; null for blank lines."""
     line = F.trim(line)
     size = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     lead = F.regexp_replace(F.substring_index(line, " ", DEPTH), r"[^\s\d]*+\d\S*", "<*>")
-    return F.when(size >= DEPTH, F.xxhash64(size, lead))
+    return F.when(F.length(F.regexp_replace(line, r"^\s+", "")) > 0, F.xxhash64(size, lead))
 
 
 def _templates(members: DataFrame, min_docs: int, agreement: float) -> DataFrame:
@@ -54,7 +54,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, agreement: float =
     with surroundings, and in different ones in at least half of them.
     Surroundings are the nearest lines that do not recur; a text that mostly
     consists of recurring lines has none.  ``agreement`` is the share of positions in which
-    a line has to agree with its template.  Lines of fewer than DEPTH tokens stay.  Null texts stay
+    a line has to agree with its template.  Blank lines stay.  Null texts stay
     null and have no lines; rows with null or repeated ids are treated like
     others; all other columns are kept, except earlier ones named n_lines or
     n_dropped.

@@ -232,6 +232,13 @@ def test_shared_headers_of_many_lines_go_and_edited_copies_stay(spark):
     assert dropped_lines(spark, texts) == [set(header)] * 20 + [set()] * 20
 
 
+def test_short_lines_and_lines_without_spaces_go_too(spark):
+    rng = random.Random(4)
+    short = {"Read more", "Login", "版权所有，未经许可不得转载。"}
+    texts = ["\n".join([made_up_line(rng), *short, made_up_line(rng), made_up_line(rng)]) for _ in range(20)]
+    assert dropped_lines(spark, texts) == [short] * 20
+
+
 def cheapest(roles: list[int]) -> float:
     """Least cost over all ways to repair, found by trying them."""
     from bedcast.llm.chat_repair import COSTS, INSERT, WAYS
