@@ -1,15 +1,17 @@
 """Finding benchmark questions in documents, also when their numbers and names were changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders,
-punctuation and case go.  Windows of template words are joined by hash.  What
-stood in the placeholders must then map one to one between question and
-document: a question asked about other people and amounts does, chance likeness
-does not.
+punctuation and case go.  Windows of template words are joined
+by hash.  The names must then map one to one between
+question and document: in a question asked about other people they do, in chance
+likeness they do not.  Numbers may coincide, so they decide nothing.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,13 @@ UNITS = ("mm cm m km in ft yd mi inch inches feet foot yards mile miles meter me
          "gram grams kilogram kilograms pound pounds ton tons ml l liter liters litre litres gallon gallons s sec min h "
          "second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar "
          "dollars usd euro euros eur percent mph kmh kph c f degrees").split()
+#: Words that are no names when they open a sentence.
+OPENERS = ("a an the this that these those i he she it we you they his her its our your their my there here what who "
+           "whom whose which where when why how is are was were do does did has have had can could will would shall "
+           "should may might must if then so but and or as at by for from in into of off on over to under with without "
+           "after before during while until since because although though each every all both some any many much most "
+           "more no not one two three four five six seven eight nine ten first next last later now today tomorrow "
+           "yesterday find calculate compute solve let suppose assume given write explain").split()
 NUMBER, NAME, UNIT = 1, 2, 3
 #: The filter that spares most windows the join has this many bits, however large the benchmark is.
 FILTER_BITS = 22
@@ -33,9 +42,12 @@ _ENDERS = np.isin(np.arange(256), np.frombuffer(b".!?:\n", np.uint8))
 
 
 class Template:
-    """The template words of all texts in a block, with what each placeholder stands for."""
+    """The template words of all texts in a block, with what each placeholder stands for.
 
-    def __init__(self, block: Block):
+    With ``open_names``, capitalised words that open a sentence are names too.
+    """
+
+    def __init__(self, block: Block, open_names: bool):
         sums = rolling_sums(block.data, FOLDED_VALUES)
         starts, ends, bounds = word_spans(block, ~_LETTERS)
         self.words, kind = span_hashes(sums, starts, ends), np.zeros(len(starts), np.int8)
@@ -44,17 +56,20 @@ class Template:
         head, second = block.data[starts], block.data[np.minimum(starts + 1, ends - 1)]
         stops = np.cumsum(np.append(0, _ENDERS[block.data]))
         opens = first_word[:-1] | (stops[starts] > stops[np.append(0, ends[:-1])[:len(starts)]])
-        kind[(head >= 65) & (head < 91) & ((second >= 97) | (second >= 128)) & ~opens] = NAME
+        no_name = opens & np.isin(self.words, _hashes(OPENERS)) if open_names else opens
+        kind[(head >= 65) & (head < 91) & ((second >= 97) | (second >= 128)) & ~no_name] = NAME
         kind[(head >= 48) & (head < 58)] = NUMBER
         after_number = np.append(False, kind[:-1] == NUMBER)[:len(starts)] & ~first_word[:-1]
-        kind[after_number & np.isin(self.words, _unit_hashes()) & (kind != NUMBER)] = UNIT
+        kind[after_number & np.isin(self.words, _hashes(UNITS)) & (kind != NUMBER)] = UNIT
         # "Mary Ann Smith" and "1,250.00" are one placeholder each.
         keep = (kind == 0) | (np.append(0, kind[:-1])[:len(starts)] != kind) | first_word[:-1]
+        keep |= opens & (kind == NAME)
         self.starts = starts[keep]
         self.ends = ends[np.append(np.flatnonzero(keep)[1:], len(starts)) - 1] if len(starts) else ends
         self.bounds = np.append(0, np.cumsum(keep))[bounds]
         self.slot = kind[keep] > 0
-        self.values = span_hashes(sums, self.starts, self.ends)
+        # The last two bits say what kind of placeholder it is.
+        self.values = span_hashes(sums, self.starts, self.ends) & ~np.uint64(3) | kind[keep].astype(np.uint64)
         self.words = np.where(self.slot, kind[keep].astype(np.uint64), self.words[keep])
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,16 +83,16 @@ class Template:
         return at[inside], mix(runs[inside])
 
 
-def _unit_hashes() -> np.ndarray:
-    data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
-    ends = np.cumsum([len(u) + 1 for u in UNITS]) - 1
-    return span_hashes(rolling_sums(data, FOLDED_VALUES), ends - [len(u) for u in UNITS], ends)
+def _hashes(words: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    return span_hashes(rolling_sums(data, FOLDED_VALUES), ends - [len(w) for w in words], ends)
 
 
 def _template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
     """Windows of ``texts`` (id, text), those only whose hash is in the filter ``wanted`` if given."""
     slots = pa.list_(pa.int64())
-    names = ("id", "size", "place", "n_words", "begin", "stop", "window", "slots")
+    names = ("id", "open_names", "size", "place", "n_words", "begin", "stop", "window", "slots")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,23 +101,51 @@ def _template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | N
                 begin = ends[first - 1] if first else 0
                 block = Block(batch.column("id")[first:last], np.ones(last - first, bool), ends[first:last] - begin,
                               data[begin:ends[last - 1]])
-                template = Template(block)
-                for size in sizes:
+                for open_names, size in product((False,), sizes):
+                    if size == sizes[0]:
+                        template = Template(block, open_names)
                     at, hashes = template.windows(size)
                     if wanted is not None:
                         found = wanted[hashes >> np.uint64(64 - FILTER_BITS)]
                         at, hashes = at[found], hashes[found]
                     text = np.searchsorted(template.bounds, at, "right") - 1
                     yield pa.RecordBatch.from_arrays([
-                        block.doc_ids.take(pa.array(text)), pa.array(np.full(len(at), size)),
-                        pa.array(at - template.bounds[text]),
+                        block.doc_ids.take(pa.array(text)), pa.array(np.full(len(at), open_names)),
+                        pa.array(np.full(len(at), size)), pa.array(at - template.bounds[text]),
                         pa.array(np.diff(template.bounds)[text]), pa.array(template.starts[at] - block.starts[text]),
                         pa.array(template.ends[at + size - 1] - block.starts[text]), pa.array(hashes.view(np.int64)),
                         pa.array([template.values[a:a + size][template.slot[a:a + size]].view(np.int64)
                                   for a in at.tolist()], slots)], names)
 
-    return texts.mapInArrow(cut, "id long, size long, place long, n_words long, begin long, stop long, window long, "
-                                 "slots array<bigint>")
+    return texts.mapInArrow(cut, "id long, open_names boolean, size long, place long, n_words long, begin long, "
+                                 "stop long, window long, slots array<bigint>")
+
+
+def _passage(matches: list[dict], n_windows: int) -> tuple[float, bool, int, int]:
+    """Coverage, verbatim, begin and stop of the stretch that has most of an item's windows.
+
+    A stretch holds the matches with one shift between item and document.
+    """
+    stretches = defaultdict(lambda: defaultdict(list))
+    for match in matches:
+        shift = match["place"] - match["asked_place"]
+        for stretch in (shift,):
+            stretches[stretch][shift].append(match)
+    best = (0.0, False, 0, 0)
+    for shifts in stretches.values():
+        taken, places, pairs = {}, set(), set()
+        for shift in sorted(shifts, key=lambda s: (-len(shifts[s]), s)):
+            new = [m for m in shifts[shift] if m["asked_place"] not in taken and m["place"] not in places]
+            more = pairs.union(*(zip(m["asked"], m["found"], strict=True) for m in new))
+            names = [pair for pair in more if pair[0] & 3 == NAME]
+            if new and max(Counter(side for pair in names for side in enumerate(pair)).values(), default=1) == 1:
+                taken |= {m["asked_place"]: m for m in new}
+                places |= {m["place"] for m in new}
+                pairs = more
+        if taken:
+            best = max(best, (len(taken) / n_windows, all(a == b for a, b in pairs),
+                              min(m["begin"] for m in taken.values()), max(m["stop"] for m in taken.values())))
+    return best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverage: float = 0.5,
@@ -110,7 +153,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverag
     """One row for each document and benchmark item that it contains.
 
     Columns: doc_id, item_id, coverage (share of the item's windows found in
-    place), verbatim (nothing in a placeholder was changed) and the first and
+    one stretch), verbatim (nothing in a placeholder was changed) and the first and
     last byte of the passage.  Items shorter than ``window`` template words are
     looked for as a whole; those below ``shortest`` are too common to tell and
     are not looked for.  Null texts contain nothing and are contained in
@@ -126,17 +169,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverag
     wanted[[row.place for row in items.select(places.alias("place")).distinct().collect()]] = True
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = _template_windows(texts, sizes, wanted).alias("d").join(items.alias("i"), ["window", "size"])
-    found = (found.groupBy(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"),
-                           (F.col("d.place") - F.col("i.place")).alias("shift"))
-             .agg((F.count_distinct("i.place") / F.first(F.col("i.n_words") - F.col("size") + 1)).alias("coverage"),
-                  F.min("d.begin").alias("begin"), F.max("d.stop").alias("stop"),
-                  F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("i.slots").alias("asked"),
-                                                                        F.col("d.slots").alias("found")))))
-                  .alias("pairs")))
-    asked, answered = (F.size(F.array_distinct(F.col("pairs")[side])) for side in ("asked", "found"))
-    consistent = (asked == F.size("pairs")) & (answered == F.size("pairs"))
-    best = F.max(F.struct("coverage", F.expr("forall(pairs, p -> p.asked = p.found)").alias("verbatim"),
-                          "begin", "stop"))
-    return (found.where((F.col("coverage") >= coverage) & consistent)
-            .groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
+    found = _template_windows(texts, sizes, wanted).alias("d").join(items.alias("i"), ["window", "size", "open_names"])
+    match = F.struct("d.place", F.col("i.place").alias("asked_place"), "d.begin", "d.stop",
+                     F.col("i.slots").alias("asked"), F.col("d.slots").alias("found"))
+    found = (found.groupBy(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), "open_names")
+             .agg(F.first("i.n_words").alias("n_words"), F.first(F.col("i.n_words") - F.col("size") + 1).alias("n_windows"),
+                  F.collect_set(match).alias("matches"))
+             .where(F.size(F.array_distinct("matches.asked_place")) >= coverage * F.col("n_windows")))
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(r["doc_id"], r["item_id"], *_passage(r["matches"], r["n_windows"]))
+                    for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+
+    names = ["doc_id", "item_id", "coverage", "verbatim", "begin", "stop"]
+    types = [pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64()]
+    passages = found.mapInArrow(judge, "doc_id long, item_id long, coverage double, verbatim boolean, begin long, stop long")
+    return (passages.where(F.col("coverage") >= coverage)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct(*names[2:])).alias("best"))
+            .select("doc_id", "item_id", "best.*"))

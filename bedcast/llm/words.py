@@ -23,7 +23,7 @@ _powers = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """MULTIPLIER ** i and its inverse modulo 2 ** 64, for i below n."""
-    if len(_powers.get("up", ())) < n:
+    if len(_powers.get("up", ())) < max(n, 1):
         size = max(n, 1 << 20)
         for name, base in (("up", MULTIPLIER), ("down", _INVERSE)):
             factors = np.full(size, base, np.uint64)

@@ -191,6 +191,15 @@ def test_questions_with_other_names_and_numbers_are_found(spark):
     assert got == {(1, 7): True, (2, 7): False}
 
 
+def leaked(spark, question: str, text: str) -> bool:
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return contaminated(spark.createDataFrame([(1, text)], "doc_id long, text string"), items).count() == 1
+
+
+def test_coinciding_numbers_do_not_hide_a_question(spark):
+    assert leaked(spark, QUESTION, QUESTION.replace("31", "9").replace("Anna", "Maria"))
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rng = random.Random(8)
     line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(8))
