@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also when their numbers and names were changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders,
-punctuation and case go.  Windows of template words are joined
+punctuation and case go.  A capitalised word that opens a sentence may be a name
+or not, so every text is read both ways.  Windows of template words are joined
 by hash.  The names must then map one to one between
 question and document: in a question asked about other people they do, in chance
 likeness they do not.  Numbers may coincide, so they decide nothing.
@@ -101,7 +102,7 @@ def _template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | N
                 begin = ends[first - 1] if first else 0
                 block = Block(batch.column("id")[first:last], np.ones(last - first, bool), ends[first:last] - begin,
                               data[begin:ends[last - 1]])
-                for open_names, size in product((False,), sizes):
+                for open_names, size in product((False, True), sizes):
                     if size == sizes[0]:
                         template = Template(block, open_names)
                     at, hashes = template.windows(size)

@@ -200,6 +200,12 @@ def test_coinciding_numbers_do_not_hide_a_question(spark):
     assert leaked(spark, QUESTION, QUESTION.replace("31", "9").replace("Anna", "Maria"))
 
 
+def test_questions_whose_sentences_begin_with_names_are_found(spark):
+    question = ("Betty has 12 apples in a basket. Betty gives 5 apples to a friend. "
+                "Betty buys 7 pears at the market. Betty eats 2 pears on the way.")
+    assert leaked(spark, question, question.replace("Betty", "Carla").replace("12", "15"))
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rng = random.Random(8)
     line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(8))
