@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 punctuation and case go.  A capitalised word that opens a sentence may be a name
 or not, so every text is read both ways.  Windows of template words are joined
-by hash.  The names must then map one to one between
+by hash, and those of one stretch of the document are added up, also when words
+were put in or left out between them.  The names must then map one to one between
 question and document: in a question asked about other people they do, in chance
 likeness they do not.  Numbers may coincide, so they decide nothing.
 """
@@ -122,15 +123,17 @@ def _template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | N
                                  "stop long, window long, slots array<bigint>")
 
 
-def _passage(matches: list[dict], n_windows: int) -> tuple[float, bool, int, int]:
+def _passage(matches: list[dict], n_words: int, n_windows: int) -> tuple[float, bool, int, int]:
     """Coverage, verbatim, begin and stop of the stretch that has most of an item's windows.
 
-    A stretch holds the matches with one shift between item and document.
+    A stretch holds the matches whose shifts between item and document differ by
+    less than half the item's length.  The commonest shift comes first; others add
+    windows that are still missing, unless their names contradict those before.
     """
-    stretches = defaultdict(lambda: defaultdict(list))
+    stretches, half = defaultdict(lambda: defaultdict(list)), max(1, n_words // 2)
     for match in matches:
         shift = match["place"] - match["asked_place"]
-        for stretch in (shift,):
+        for stretch in (shift // half - 1, shift // half):
             stretches[stretch][shift].append(match)
     best = (0.0, False, 0, 0)
     for shifts in stretches.values():
@@ -180,7 +183,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverag
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(r["doc_id"], r["item_id"], *_passage(r["matches"], r["n_windows"]))
+            rows = [(r["doc_id"], r["item_id"], *_passage(r["matches"], r["n_words"], r["n_windows"]))
                     for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
 

@@ -206,6 +206,12 @@ def test_questions_whose_sentences_begin_with_names_are_found(spark):
     assert leaked(spark, question, question.replace("Betty", "Carla").replace("12", "15"))
 
 
+def test_an_added_word_does_not_hide_a_question(spark):
+    question = ("a farmer sells fresh eggs from seven hens and two ducks every morning at the market and keeps what is "
+                "left for the long winter months when hardly any of them lay")
+    assert leaked(spark, question, question.replace("market and", "market early and"))
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rng = random.Random(8)
     line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(8))
