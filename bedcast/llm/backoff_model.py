@@ -29,7 +29,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 FAILURE_WEIGHTS = np.array([0.1, 0.4, 0.7, 0.85, 0.95, 0.99])
 #: A state seen n times is in class log4(n), up to the last.
 CLASSES = 6
-_OWNER = np.uint32(1 << 31)
+_OWNER = np.uint64(1 << 63)
 
 
 class Reading:
@@ -54,9 +54,9 @@ def _total(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each key's count over all blocks; the highest bit marks one row of each key."""
     order = np.argsort(keys, kind="stable")
     new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
-    totals = np.minimum(np.add.reduceat(counts[order], np.flatnonzero(new)), np.uint64(_OWNER - 1))
-    out = np.empty(len(keys), np.uint32)
-    out[order] = totals.astype(np.uint32)[np.cumsum(new) - 1] | np.where(new, _OWNER, np.uint32(0))
+    totals = np.add.reduceat(counts[order], np.flatnonzero(new))
+    out = np.empty(len(keys), np.uint64)
+    out[order] = totals[np.cumsum(new) - 1] | np.where(new, _OWNER, np.uint64(0))
     return out
 
 
@@ -65,8 +65,8 @@ def _vocabulary(words: DataFrame) -> tuple[int, int, float]:
     def sizes(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                counts = answers(pa.Table.from_batches([batch.slice(row, 1)]), np.uint32)
-                counts = (counts[counts >= _OWNER] & (_OWNER - np.uint32(1))).astype(np.int64)
+                counts = answers(pa.Table.from_batches([batch.slice(row, 1)]), np.uint64)
+                counts = (counts[counts >= _OWNER] & (_OWNER - np.uint64(1))).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({"tokens": [int(counts.sum())], "known": [int((counts > 0).sum())],
                                                   "once": [int((counts == 1).sum())],
                                                   "twice": [int((counts == 2).sum())]})
@@ -96,8 +96,8 @@ def log_probabilities(docs: DataFrame, learn: Column) -> DataFrame:
         return reading.counted(reading.pairs)[:2]
 
     blocks = staged(text_blocks(docs, learn), "blocks")
-    words = staged(ask(blocks, ask_words, _total, bucket_bits(blocks, 0.04), (8, 4), np.uint32), "word-counts")
-    pairs = ask(blocks, ask_pairs, _total, bucket_bits(blocks, 0.16), (5, 4), np.uint32)
+    words = staged(ask(blocks, ask_words, _total, bucket_bits(blocks, 0.04), (8, 4), np.uint64), "word-counts")
+    pairs = ask(blocks, ask_pairs, _total, bucket_bits(blocks, 0.16), (5, 4), np.uint64)
     tokens, known, kept_back = _vocabulary(words)
 
     def root(counts: np.ndarray) -> np.ndarray:
@@ -118,7 +118,7 @@ def log_probabilities(docs: DataFrame, learn: Column) -> DataFrame:
         for row in range(rows.num_rows):
             block = Block.from_row(rows, row)
             reading, n = Reading(block), len(block.ends)
-            word, pair = ((answers(replies.filter(mask), np.uint32) & (_OWNER - np.uint32(1)))[reading.counted(items)[2]]
+            word, pair = ((answers(replies.filter(mask), np.uint64) & (_OWNER - np.uint64(1)))[reading.counted(items)[2]]
                           .astype(np.float64) for items, mask in (
                 (reading.words, pa.compute.invert(of_pairs)), (reading.pairs, of_pairs)))
             ends = word[reading.words == END][:1]

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bedcast.llm.backoff_model import log_probabilities
+from bedcast.llm.backoff_model import _total, log_probabilities
 from bedcast.llm.chat_repair import repair
 from bedcast.llm.decontaminate import contaminated
 from bedcast.llm.fingerprints import edit_robustness
@@ -124,6 +124,12 @@ def test_probabilities_count_all_training_words(docs, texts):
     assert {r["score"] for r in log_probabilities(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_counts_of_very_frequent_words_are_exact():
+    totals = _total(np.array([5, 7, 5], np.uint64), np.array([3_000_000_000, 1, 3_000_000_000], np.uint64))
+    assert [int(n) % 2 ** 63 for n in totals] == [6_000_000_000, 1, 6_000_000_000]
+    assert sorted(int(n) >> 63 for n in totals) == [0, 1, 1]
+
+
 def test_fingerprints_survive_edits(docs, texts):
     rows = {r["doc_id"]: r for r in edit_robustness(docs).collect()}
     order = sorted(texts, reverse=True)
