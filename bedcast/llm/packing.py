@@ -24,30 +24,31 @@ from bedcast.llm.storage import staged
 
 #: How byte-level BPE splits a text before merging, written without needless backtracking.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: How tokenizer files write bytes: printable ones as themselves, the others as characters from 256 on.
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = ({chr(b): b for b in _PLAIN}
+                   | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _PLAIN)})
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Callable[[str], list[int]]:
-    """Token ids of a text by the tokenizer file at ``path``; special tokens' names are ordinary text.
+    """Token ids of a text by the tokenizer file at ``path``, which may name special tokens that texts can hold.
 
     A plain byte-level BPE is run by tiktoken, which gives the same ids about
     four times as fast.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    split = spec.get("pre_tokenizer") or {}
+    split, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
     if (spec["model"]["type"] == "BPE" and spec.get("normalizer") is None and split.get("type") == "ByteLevel"
-            and not split.get("add_prefix_space") and split.get("use_regex", True)):
-        # Printable bytes stand for themselves in the file, the others for characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in plain]
-        to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = {t["content"] for t in spec.get("added_tokens", [])}
-        ranks = {bytes(to_byte[c] for c in token): rank for token, rank in spec["model"]["vocab"].items()
+            and not split.get("add_prefix_space") and split.get("use_regex", True)
+            and not any(token[kind] for token in added for kind in ("single_word", "lstrip", "rstrip"))):
+        special = {token["content"]: token["id"] for token in added}
+        ranks = {bytes(BYTE_CHARACTERS[c] for c in token): rank for token, rank in spec["model"]["vocab"].items()
                  if token not in special}
-        return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        plain = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        return functools.partial(plain.encode, allowed_special="all")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 

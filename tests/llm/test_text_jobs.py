@@ -47,7 +47,7 @@ def texts() -> dict[int, str | None]:
             edited[at] = "Edited"
         rows.append(" ".join(edited))
     rows += [write(9) + "\n" + base[40:230] + "\n" + write(12) for _ in range(4)]
-    rows += ["", None, "   \n", "one two", "One  TWO", "a", "\t", "a b c d e", write(9000), "x" * 3000, "x" * 2000]
+    rows += ["", None, "   \n", "a<|endoftext|> b", "one two", "One  TWO", "a", "\t", "a b c d e", write(9000), "x" * 3000, "x" * 2000]
     return dict(enumerate(rows))
 
 
