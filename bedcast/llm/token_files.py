@@ -3,7 +3,7 @@
 A written corpus is a folder of three Parquet tables:
 
 * ``blocks``: whole documents one after another.  ``bits`` holds their codes,
-  highest bit first, and ``checkpoints`` the place of every 1024th code.  Each
+  highest bit first, and ``checkpoints`` the place of every 256th code.  Each
   block can be decoded alone, and from all its checkpoints at once.
 * ``codes``: the length of each id's code.  Codes are canonical: they count up
   through ids sorted by length and value, so lengths are all a reader needs.
@@ -15,21 +15,26 @@ Parts and the blocks within them follow the order of doc_id.
 from __future__ import annotations
 
 import functools
+import json
+import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bedcast.llm.packing import BYTE_CHARACTERS
 from bedcast.llm.storage import staged
 
 #: Longest code, unless the vocabulary needs more.
 CODE_BITS = 18
-CHECKPOINT = 1024
+CHECKPOINT = 256
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 20
 #: Bytes of words that a task remembers.
@@ -39,32 +44,75 @@ WORD_MEMORY = 64 << 20
 class TextEncoder:
     """Token ids of texts, by a tokenizer file.
 
-    If the tokenizer drops white space, so that words are tokenised one by one
-    anyway, each distinct word is tokenised only once.
+    If it is a lower-case BPE that drops white space and marks the ends of words,
+    each distinct word between white space is looked up or tokenised once, by
+    tiktoken, which merges like the tokenizer itself but faster.
     """
 
+    #: Stands for the end of a word in tiktoken's vocabulary.
+    END = "\0"
+
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        normal = (spec.get("normalizer") or {}).get("normalizers", [])
+        split = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.by_word = bool(
+            suffix and [step["type"] for step in normal] == ["NFC", "Replace", "Lowercase"]
+            and normal[1]["pattern"] == {"Regex": r"\s+"} and normal[1]["content"] == " "
+            and [step["type"] for step in split] == ["Split", "ByteLevel"]
+            and split[0]["behavior"] == "Removed" and split[0]["invert"] and not split[1]["use_regex"])
+        if not self.by_word:
+            return
         self.known: dict[bytes, bytes] = {}
         self.size = 0
-        whole, first, second = self._encode(["a \t\r\n b", "a", "b"])
-        self.by_word = whole == first + second
+        self.special = [self.END, *(token["content"] for token in spec.get("added_tokens", []))]
+        self.pieces = regex.compile(split[0]["pattern"]["Regex"] + r"|\n").findall
+        ranks = {}
+        for token, rank in spec["model"]["vocab"].items():
+            if token not in self.special:
+                ends = token.endswith(suffix)
+                body = bytes(BYTE_CHARACTERS[c] for c in (token[:-len(suffix)] if ends else token))
+                ranks[body + self.END.encode() if ends else body] = rank
+        self.merge = tiktoken.Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks,
+                                       special_tokens={})
+        self.line_end = ranks[b"\n" + self.END.encode()]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> np.ndarray:
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def _plain(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenise new words, all at once; white space beyond ASCII is left to the tokenizer's own pattern."""
+        lines = b"\n".join([*words, b""]).decode()
+        if any(name in lines for name in self.special):
+            odd = {word for word in words if any(name.encode() in word for name in self.special)}
+            self.known |= {word: self._plain(word.decode()).tobytes() for word in odd}
+            words = [word for word in words if word not in odd]
+            lines = b"\n".join([*words, b""]).decode()
+        # The tokenizer lowers letters one by one, so a last sigma is like any other.
+        lines = unicodedata.normalize("NFC", lines).replace("Σ", "σ").lower()
+        ids = np.array(self.merge.encode_ordinary(self.END.join([*self.pieces(lines), ""])), "<u4")
+        ends, raw = (np.flatnonzero(ids == self.line_end) * 4).tolist(), ids.tobytes()
+        begin = 0
+        for word, end in zip(words, ends, strict=False):
+            self.known[word] = raw[begin:end]
+            begin = end + 4
+        self.size += 200 * len(words) + len(lines) + len(raw)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        # White space beyond ASCII is left to the tokenizer.
-        words = text.encode().split()
+            return list(map(self._plain, texts))
         if self.size > WORD_MEMORY:
             self.known, self.size = {}, 0
-        new = [word for word in set(words) if word not in self.known]
-        self.known.update(zip(new, self._encode([word.decode() for word in new]), strict=True))
-        self.size += sum(200 + len(word) + len(self.known[word]) for word in new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        words = [text.encode().split() for text in texts]
+        self._learn([word for word in set().union(*words) if word not in self.known])
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
 
 
 @functools.lru_cache(maxsize=1)
@@ -109,27 +157,28 @@ class Codebook:
         self.codes = (np.cumsum(self.share) - self.share) >> (self.longest - self.lengths)
 
     @functools.cached_property
-    def rows(self) -> np.ndarray:
-        rows = np.zeros(int(self.ids.max(initial=0)) + 1, np.int64)
-        rows[self.ids] = np.arange(len(self.ids))
-        return rows
+    def by_id(self) -> np.ndarray:
+        """For each id, its code and, in the last 5 bits, the code's length."""
+        found = np.zeros(int(self.ids.max(initial=0)) + 1, np.int64)
+        found[self.ids] = self.codes << 5 | self.lengths
+        return found
 
     @functools.cached_property
     def table(self) -> np.ndarray:
         """For each run of ``longest`` bits, the id whose code it begins with and, in the last 5 bits, its length."""
-        entries = np.repeat(self.ids << 5 | self.lengths, self.share)
+        entries = np.repeat((self.ids << 5 | self.lengths).astype(np.uint32), self.share)
         return np.pad(entries, (0, (1 << self.longest) - len(entries)), mode="edge")
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The codes of ``ids`` as bits, and the bit at which every CHECKPOINT-th begins."""
         packed, checkpoints, size = [], [np.zeros(0, np.int64)], 0
         for first in range(0, len(ids), BLOCK_IDS):
-            row = self.rows[ids[first:first + BLOCK_IDS]]
-            lengths = self.lengths[row]
+            found = self.by_id[ids[first:first + BLOCK_IDS]]
+            lengths = found & 31
             end = np.cumsum(lengths)
             start = end - lengths
             # A code touches at most two words of 32 bits; no two codes share a bit, so sums put them together.
-            word, spread = start >> 5, self.codes[row] << (64 - (start & 31) - lengths)
+            word, spread = start >> 5, (found >> 5) << (64 - (start & 31) - lengths)
             n_words = (int(end[-1]) >> 5) + 2
             words = (np.bincount(word, spread >> 32 & 0xFFFFFFFF, n_words)
                      + np.bincount(word + 1, spread & 0xFFFFFFFF, n_words))
@@ -140,22 +189,22 @@ class Codebook:
 
     def decode(self, bits: bytes, checkpoints: np.ndarray, n: int) -> np.ndarray:
         """The ``n`` ids that ``encode`` stored; stretches between checkpoints advance together."""
-        out = [np.zeros(0, "<u4")]
+        out, low, unused = [np.zeros(0, "<u4")], np.uint64(31), np.uint64(64 - self.longest)
         for first in range(0, n, BLOCK_IDS):
-            at = checkpoints[first // CHECKPOINT:(first + BLOCK_IDS) // CHECKPOINT].astype(np.int64)
+            at = checkpoints[first // CHECKPOINT:(first + BLOCK_IDS) // CHECKPOINT].astype(np.uint64)
             begin = int(at[0]) >> 3
-            raw = np.frombuffer(bits, np.uint8, min(len(bits) - begin, 4 * BLOCK_IDS), begin).astype(np.int64)
-            windows = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
-            at -= 8 * begin
+            words = np.frombuffer(bits, ">u4", min(len(bits) - begin >> 2, BLOCK_IDS), begin).astype(np.uint64)
+            pairs = words[:-1] << np.uint64(32) | words[1:]
+            at -= np.uint64(8 * begin)
             size = min(n - first, BLOCK_IDS)
             found = np.zeros((min(CHECKPOINT, size), len(at)), "<u4")
             for step in range(len(found)):
                 # The last stretch may be shorter than the others.
                 if step + CHECKPOINT * (len(at) - 1) >= size:
                     at = at[:-1]
-                entry = self.table[windows[at >> 3] >> (32 - self.longest - (at & 7)) & ((1 << self.longest) - 1)]
+                entry = self.table[pairs[at >> np.uint64(5)] << (at & low) >> unused]
                 found[step, :len(at)] = entry >> 5
-                at = at + (entry & 31)
+                at = at + (entry & low)
             out.append(found.T.reshape(-1)[:size])
         return np.concatenate(out)
 
@@ -172,7 +221,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                ids = [np.append(encode(text or ""), np.uint32(end_id)) for text in part.column("text").to_pylist()]
+                ids = [np.append(own, np.uint32(end_id))
+                       for own in encode([text or "" for text in part.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                     "ids": pa.array([_packed(x) for x in ids], pa.binary())})

@@ -14,7 +14,7 @@ from bedcast.llm.token_files import BLOCK_IDS, Codebook, TextEncoder, code_lengt
 
 # Made-up texts: white space of all kinds, capitals, marks that combine, names of special tokens, no spaces at all.
 TEXTS = ["Hello  world\n\thello", "", None, "café café ́x", "a b　c d\x1ce", "it's 12,500 km!",
-         "<|endoftext|> and x<|startoftext|>y", "日本語の文章" * 50, "word " * 30_000, "ΣΑΣ İI"]
+         "<|endoftext|> and x<|startoftext|>y", "日本語の文章" * 50, "word " * 30_000, "ΣΑΣ İI nul\0 \0 \n"]
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,8 +25,9 @@ def tokenizer_path(name: str) -> str:
 def test_texts_have_the_ids_of_the_tokenizer(name):
     encode, plain = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
     assert encode.by_word == name.startswith("word")
-    for text in TEXTS * 2:
-        assert encode(text or "").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    texts = [text or "" for text in TEXTS]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_files_give_back_every_document_in_order(spark, tmp_path):
