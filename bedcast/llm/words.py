@@ -18,18 +18,24 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
-_powers = {}
+#: Powers of MULTIPLIER are put together from two tables; texts of any length need no more.
+_LOW_BITS = 18
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """MULTIPLIER ** i and its inverse modulo 2 ** 64, for i below n."""
-    if len(_powers.get("up", ())) < max(n, 1):
-        size = max(n, 1 << 20)
-        for name, base in (("up", MULTIPLIER), ("down", _INVERSE)):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _powers[name] = np.multiply.accumulate(factors)
-    return _powers["up"][:n], _powers["down"][:n]
+def _table(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+_TABLES = {base: (_table(base, 1 << _LOW_BITS), _table(pow(int(base), 1 << _LOW_BITS, 1 << 64), 1 << 14))
+           for base in (MULTIPLIER, _INVERSE)}
+
+
+def powers(base: np.uint64, at: np.ndarray) -> np.ndarray:
+    """``base`` (MULTIPLIER or its inverse) to the power of each number below 2 ** 32, modulo 2 ** 64."""
+    low, high = _TABLES[base]
+    return low[at & ((1 << _LOW_BITS) - 1)] * high[at >> _LOW_BITS]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,16 +49,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def rolling_sums(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Sums from which ``span_hashes`` gets the hash of any span of ``data``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    up, _ = powers(len(data))
-    np.cumsum(table[data] * up, out=sums[1:])
+    sums, (low, high) = np.zeros(len(data) + 1, np.uint64), _TABLES[MULTIPLIER]
+    for number, first in enumerate(range(0, len(data), len(low))):
+        part = table[data[first:first + len(low)]]
+        part *= low[:len(part)]
+        part *= high[number]
+        sums[first + 1:first + 1 + len(part)] = np.cumsum(part) + sums[first]
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes from each start to each end."""
-    _, down = powers(len(sums))
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, starts))
 
 
 def word_spans(block: Block, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
