@@ -124,13 +124,14 @@ def ask(blocks: DataFrame, question: Callable[..., tuple[np.ndarray, ...]],
     columns = [f"c{i}" for i in range(len(widths))]
 
     def rows(number: int, asked: tuple[np.ndarray, ...]) -> dict:
-        cuts = np.searchsorted(asked[0], np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
-        cuts = [0, *cuts.tolist(), len(asked[0])]
+        # Only buckets that get keys from this block count, however many there are.
+        buckets = (asked[0] >> np.uint64(64 - bits)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        full, spans = buckets[cuts], list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(buckets)], strict=False))
         if widths[0] < 8:
             asked = ((asked[0] << np.uint64(bits)) >> np.uint64(64 - 8 * widths[0]), *asked[1:])
-        full = [b for b in range(1 << bits) if cuts[b] < cuts[b + 1]]
         return {"bucket": pa.array(full, pa.int32()), "block": pa.array([number] * len(full), pa.int64())} | {
-            c: pa.array([to_planes(x[cuts[b]:cuts[b + 1]], w) for b in full], pa.binary())
+            c: pa.array([to_planes(x[a:b], w) for a, b in spans], pa.binary())
             for c, x, w in zip(columns, asked, widths, strict=True)}
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
