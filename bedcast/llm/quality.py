@@ -22,8 +22,8 @@ STATISTICS = ("log_bytes", "upper", "lower", "digits", "blanks", "lines", "beyon
               "word_bytes", "long_words", "distinct_words", "upper_words", "marked_words", "lone_symbols")
 #: Characters of ordinary sentences; all other ASCII signs count as symbols.
 _MARKS = b".,;:?'\"()-"
-#: Tasks that sum up the normal equations; each sends one matrix to the driver.
-FIT_TASKS = 32
+#: Tasks that add up the normal equations of all others; each sends one matrix to the driver.
+LAST_TASKS = 16
 
 
 def _byte_classes() -> np.ndarray:
@@ -122,7 +122,14 @@ def fit(rows: DataFrame, features: int = 192, width: float = 4.0, ridge: float =
             total += x.T @ np.column_stack([x, batch.column("quality").to_numpy()])
         yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
 
-    parts = rows.repartition(FIT_TASKS).mapInArrow(sums, "sums binary").collect()
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((features + 1) * (features + 2))
+        for batch in batches:
+            for part in batch.column("sums"):
+                total += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
+
+    parts = (rows.mapInArrow(sums, "sums binary").repartition(LAST_TASKS).mapInArrow(add, "sums binary").collect())
     total = sum(np.frombuffer(p[0]).reshape(features + 1, -1) for p in parts)
     model.weights = np.linalg.solve(total[:, :-1] + ridge * moments[0] * np.eye(features + 1) / features, total[:, -1])
 
