@@ -1,11 +1,12 @@
 """I-Match fingerprints: documents known by the terms that neither everyone nor hardly anyone uses.
 
 A term belongs to the lexicon if its share of documents lies in a band.  A
-document's distinct terms are hashed over the whole lexicon, and over random
-subsets of it from several families.  A family puts the lexicon in a random
-order, whose beginnings are its subsets; a document is hashed over the smallest
-subset in which it has a term.  So texts of any length keep a share of their
-hashes when a part of them is edited.
+document's distinct terms of the lexicon are sorted and hashed as a whole, and
+again over random subsets of the lexicon from several families.  The subsets of
+a family halve from one to the next; a document is hashed over the smallest one
+that has any of its terms.  So texts of any length keep a share of their hashes
+when a part of them is edited: a hash holds if the edit touches none of the
+subset's terms.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedcast.llm.order import numbered
+from bedcast.llm.storage import staged
 
 FAMILIES = 16
 #: Neighbouring ids that are read together when a text is compared with the next one.
 NEIGHBOURS = 256
 #: Stands in every document, so that one without terms of the lexicon is not lost.
 _ANY = 0
-_NONE = (1 << 63) - 1
 
 
 def terms_of(text: Column) -> Column:
@@ -30,19 +31,33 @@ def terms_of(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, rarest: float = 0.002, commonest: float = 0.2) -> DataFrame:
-    """``term`` and its place in each family's order, for terms in between two shares of all documents.
+    """Each ``term`` whose share of all documents lies between two bounds, and the one that stands in all.
 
     A document has no more terms than words, so the lexicon has at most the mean
     number of distinct words divided by ``rarest`` terms, however many documents
-    there are: it can always be broadcast.
+    there are.
     """
     n_docs = texts.count()
     terms = (texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").count()
-             .where(F.col("count").between(rarest * n_docs, commonest * n_docs)))
-    places = [F.xxhash64("term", F.lit(k)).alias(f"place_{k}") for k in range(FAMILIES)]
-    every = texts.sparkSession.range(1).select(F.lit(_ANY).cast("long").alias("term"),
-                                               *[F.lit(_NONE).alias(f"place_{k}") for k in range(FAMILIES)])
-    return terms.where(F.col("term") != _ANY).select("term", *places).union(every)
+             .where(F.col("count").between(rarest * n_docs, commonest * n_docs) & (F.col("term") != _ANY)))
+    return terms.select("term").union(texts.sparkSession.range(1).select(F.lit(_ANY).cast("long")))
+
+
+def subset_hash(terms: Column, family: int) -> Column:
+    """Hash of the sorted ``terms`` that lie in the smallest subset of a family that has any of them.
+
+    The lowest bits of a term's hash that are set say in how many subsets it is.
+    """
+    def step(state: Column, term: Column) -> Column:
+        place = F.xxhash64(term, F.lit(family)).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 61)
+        lowest = place.bitwiseAND(-place)
+        return F.struct(F.greatest(state["subset"], lowest).alias("subset"),
+                        F.when(lowest > state["subset"], F.xxhash64(term))
+                        .when(lowest == state["subset"], F.xxhash64(state["hash"], term))
+                        .otherwise(state["hash"]).alias("hash"))
+
+    start = F.struct(F.lit(0).cast("long").alias("subset"), F.lit(0).cast("long").alias("hash"))
+    return F.aggregate(terms, start, step, lambda state: F.xxhash64(state["subset"], state["hash"]))
 
 
 def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,16 +68,14 @@ def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFra
     If the rows are partitioned by some of ``keys``, only the lexicon moves.
     """
     # Whatever is selected beside explode() is worked out for every term; so the whole text is dealt with before.
+    # Read back from files, a lexicon is broadcast if Spark finds it small enough.
     found = (texts.select(*keys, F.xxhash64(F.lower("text")).alias("plain"),
                           F.array_append(terms_of(F.col("text")), F.lit(_ANY).cast("long")).alias("terms"))
-             .select(*keys, "plain", F.explode("terms").alias("term"))
-             .join(F.broadcast(terms), "term"))
-    # Exclusive or is the same in any order, as if the terms had been sorted first.
+             .select(*keys, "plain", F.explode("terms").alias("term")).join(terms, "term"))
     grouped = found.groupBy(*keys, "plain").agg(
-        F.bit_xor(F.when(F.col("term") != _ANY, F.xxhash64("term"))).alias("whole"),
-        *[F.min(f"place_{k}").alias(f"first_{k}") for k in range(FAMILIES)])
-    hashes = F.array("whole", *[f"first_{k}" for k in range(FAMILIES)])
-    return grouped.select(*keys, F.when(F.col("whole").isNotNull(), hashes)
+        F.sort_array(F.collect_list(F.when(F.col("term") != _ANY, F.col("term")))).alias("terms"))
+    hashes = F.array(F.xxhash64("terms"), *[subset_hash(F.col("terms"), k) for k in range(FAMILIES)])
+    return grouped.select(*keys, F.when(F.size("terms") > 0, hashes)
                           .otherwise(F.array_repeat("plain", FAMILIES + 1)).alias("hashes"))
 
 
@@ -72,9 +85,8 @@ def as_text(hashes: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the families in which two fingerprints agree, from 0 to 1."""
-    same = F.zip_with(F.slice(a, 2, FAMILIES), F.slice(b, 2, FAMILIES), lambda x, y: x == y)
-    return F.size(F.filter(same, lambda x: x)) / FAMILIES
+    """Share of their hashes in which two fingerprints agree, from 0 to 1."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
 def with_next_text(texts: DataFrame) -> DataFrame:
@@ -118,7 +130,7 @@ def edit_robustness(docs: DataFrame) -> DataFrame:
                                         F.array("text", edited, "following").alias("versions"))
     keys = ["group", "place", "doc_id", "n_chars", "edited_sha256"]
     versions = rows.select(*keys, F.posexplode("versions").alias("version", "text"))
-    found = fingerprints(versions, lexicon(texts), [*keys, "version"])
+    found = fingerprints(versions, staged(lexicon(texts), "lexicon"), [*keys, "version"])
     own, changed, following = (F.first(F.when(F.col("version") == v, F.col("hashes")), True) for v in range(3))
     return (found.groupBy(*keys).agg(own.alias("own"), changed.alias("changed"), following.alias("following"))
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),

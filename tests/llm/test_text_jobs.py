@@ -11,13 +11,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bedcast.llm.backoff_model import _total, log_probabilities
 from bedcast.llm.chat_repair import repair
 from bedcast.llm.decontaminate import contaminated
-from bedcast.llm.fingerprints import edit_robustness
+from bedcast.llm.fingerprints import FAMILIES, edit_robustness
 from bedcast.llm.jaccard_join import near_duplicates
 from bedcast.llm.line_templates import drop_recurring_lines
 from bedcast.llm.packing import pack
@@ -47,7 +48,7 @@ def texts() -> dict[int, str | None]:
             edited[at] = "Edited"
         rows.append(" ".join(edited))
     rows += [write(9) + "\n" + base[40:230] + "\n" + write(12) for _ in range(4)]
-    rows += ["", None, "   \n", "a<|endoftext|> b", "one two", "One  TWO", "a", "\t", "a b c d e", write(9000), "x" * 3000, "x" * 2000]
+    rows += ["", None, "   \n", "one two", "One  TWO", "a", "\t", "a b c d e", write(9000), "x" * 3000, "x" * 2000, "a<|endoftext|> b"]
     return dict(enumerate(rows))
 
 
@@ -145,6 +146,48 @@ def test_fingerprints_survive_edits(docs, texts):
     assert np.mean([r["near_edited"] - r["near_next"] for r in long]) > 0.2
 
 
+def plain_fingerprint(terms: set[int]) -> list[int]:
+    """Sorted terms hashed as a whole, and for each family those in the smallest subset that has any."""
+    def chain(values: list[bytes]) -> int:
+        found = 42
+        for value in values:
+            found = xxhash.xxh64_intdigest(value, found)
+        return found
+
+    def long(x: int) -> bytes:
+        return (x & (1 << 64) - 1).to_bytes(8, "little")
+
+    hashes = [chain(list(map(long, sorted(terms))))]
+    for family in range(FAMILIES):
+        subset = {t: next(b for b in range(62) if b == 61 or chain([long(t), family.to_bytes(4, "little")]) >> b & 1)
+                  for t in terms}
+        top = max(subset.values())
+        own = [t for t in sorted(terms) if subset[t] == top]
+        found = chain([long(own[0])])
+        for term in own[1:]:
+            found = chain([long(found), long(term)])
+        hashes.append(chain([long(1 << top), long(found)]))
+    return hashes
+
+
+def test_fingerprints_hash_whole_term_sets(docs, texts):
+    def terms(text: str) -> set[int]:
+        found = {xxhash.xxh64_intdigest(word.encode(), 42) for word in re.split(r"\s+", text.lower())}
+        return {x - (1 << 64) if x >> 63 else x for x in found}
+
+    # Java's pattern keeps no empty words at the end only if asked to; made-up texts here have none elsewhere.
+    plain = {i: terms(text) for i, text in texts.items() if text and text == text.strip() and text.isprintable()}
+    often = Counter(term for text in texts.values() for term in terms(text or ""))
+    chosen = {term for term, n in often.items() if 0.002 * len(texts) <= n <= 0.2 * len(texts)}
+    rows = {r["doc_id"]: r["fingerprint"] for r in edit_robustness(docs).collect()}
+    compared = 0
+    for i, found in plain.items():
+        if found & chosen:
+            assert rows[i] == "".join(f"{h & 0xFFFFFFFF:08x}" for h in plain_fingerprint(found & chosen))
+            compared += 1
+    assert compared > 30
+
+
 def test_packing_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
