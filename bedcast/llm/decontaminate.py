@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 punctuation and case go.  A capitalised word that opens a sentence may be a name
-or not, so every text is read both ways.  Windows of template words are joined
+or not, so every text is read both ways.  Items of very few template words would
+match too much that way; their own words are looked for instead.  Windows of template words are joined
 by hash, and those of one stretch of the document are added up, also when words
 were put in or left out between them.  The names must then map one to one between
 question and document: in a question asked about other people they do, in chance
@@ -12,8 +13,7 @@ likeness they do not.  Numbers may coincide, so they decide nothing.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import product
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ OPENERS = ("a an the this that these those i he she it we you they his her its o
            "more no not one two three four five six seven eight nine ten first next last later now today tomorrow "
            "yesterday find calculate compute solve let suppose assume given write explain").split()
 NUMBER, NAME, UNIT = 1, 2, 3
+#: Ways to read a text: capitalised words that open a sentence are no names, are names, or all words stay as they are.
+CLOSED, OPEN, VERBATIM = 0, 1, 2
 #: The filter that spares most windows the join has this many bits, however large the benchmark is.
 FILTER_BITS = 22
 _LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
@@ -44,12 +46,9 @@ _ENDERS = np.isin(np.arange(256), np.frombuffer(b".!?:\n", np.uint8))
 
 
 class Template:
-    """The template words of all texts in a block, with what each placeholder stands for.
+    """The template words of all texts in a block, in one of the readings, with what each placeholder stands for."""
 
-    With ``open_names``, capitalised words that open a sentence are names too.
-    """
-
-    def __init__(self, block: Block, open_names: bool):
+    def __init__(self, block: Block, reading: int):
         sums = rolling_sums(block.data, FOLDED_VALUES)
         starts, ends, bounds = word_spans(block, ~_LETTERS)
         self.words, kind = span_hashes(sums, starts, ends), np.zeros(len(starts), np.int8)
@@ -58,11 +57,13 @@ class Template:
         head, second = block.data[starts], block.data[np.minimum(starts + 1, ends - 1)]
         stops = np.cumsum(np.append(0, _ENDERS[block.data]))
         opens = first_word[:-1] | (stops[starts] > stops[np.append(0, ends[:-1])[:len(starts)]])
-        no_name = opens & np.isin(self.words, _hashes(OPENERS)) if open_names else opens
+        no_name = opens & np.isin(self.words, _hashes(OPENERS)) if reading == OPEN else opens
         kind[(head >= 65) & (head < 91) & ((second >= 97) | (second >= 128)) & ~no_name] = NAME
         kind[(head >= 48) & (head < 58)] = NUMBER
         after_number = np.append(False, kind[:-1] == NUMBER)[:len(starts)] & ~first_word[:-1]
         kind[after_number & np.isin(self.words, _hashes(UNITS)) & (kind != NUMBER)] = UNIT
+        if reading == VERBATIM:
+            kind[:] = 0
         # "Mary Ann Smith" and "1,250.00" are one placeholder each.
         keep = (kind == 0) | (np.append(0, kind[:-1])[:len(starts)] != kind) | first_word[:-1]
         keep |= opens & (kind == NAME)
@@ -91,36 +92,77 @@ def _hashes(words: list[str]) -> np.ndarray:
     return span_hashes(rolling_sums(data, FOLDED_VALUES), ends - [len(w) for w in words], ends)
 
 
-def _template_windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``texts`` (id, text), those only whose hash is in the filter ``wanted`` if given."""
+def _readings(texts: DataFrame, cut: Callable[[dict[int, Template]], Iterator[tuple[int, int, np.ndarray, np.ndarray]]],
+              readings: Sequence[int]) -> DataFrame:
+    """The windows that ``cut`` picks of ``texts`` (id, text): reading, size, first words and hashes."""
     slots = pa.list_(pa.int64())
-    names = ("id", "open_names", "size", "place", "n_words", "begin", "stop", "window", "slots")
+    names = ("id", "reading", "size", "place", "n_words", "begin", "stop", "window", "slots")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = utf8_texts(batch.column("text"))
             for first, last in pieces(ends, 2 << 20):
                 begin = ends[first - 1] if first else 0
                 block = Block(batch.column("id")[first:last], np.ones(last - first, bool), ends[first:last] - begin,
                               data[begin:ends[last - 1]])
-                for open_names, size in product((False, True), sizes):
-                    if size == sizes[0]:
-                        template = Template(block, open_names)
-                    at, hashes = template.windows(size)
-                    if wanted is not None:
-                        found = wanted[hashes >> np.uint64(64 - FILTER_BITS)]
-                        at, hashes = at[found], hashes[found]
+                templates = {reading: Template(block, reading) for reading in readings}
+                for reading, size, at, hashes in cut(templates):
+                    template = templates[reading]
                     text = np.searchsorted(template.bounds, at, "right") - 1
                     yield pa.RecordBatch.from_arrays([
-                        block.doc_ids.take(pa.array(text)), pa.array(np.full(len(at), open_names)),
+                        block.doc_ids.take(pa.array(text)), pa.array(np.full(len(at), reading)),
                         pa.array(np.full(len(at), size)), pa.array(at - template.bounds[text]),
                         pa.array(np.diff(template.bounds)[text]), pa.array(template.starts[at] - block.starts[text]),
                         pa.array(template.ends[at + size - 1] - block.starts[text]), pa.array(hashes.view(np.int64)),
                         pa.array([template.values[a:a + size][template.slot[a:a + size]].view(np.int64)
                                   for a in at.tolist()], slots)], names)
 
-    return texts.mapInArrow(cut, "id long, open_names boolean, size long, place long, n_words long, begin long, "
-                                 "stop long, window long, slots array<bigint>")
+    return texts.mapInArrow(windows, "id long, reading long, size long, place long, n_words long, begin long, stop long, "
+                                     "window long, slots array<bigint>")
+
+
+def _item_windows(items: DataFrame, window: int, shortest: int) -> DataFrame:
+    """Windows of benchmark items: those of ``window`` template words, or the whole item if it has fewer.
+
+    An item below ``shortest`` template words in either reading is also kept verbatim.
+    """
+    def cut(templates: dict[int, Template]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        n_words = {reading: np.diff(template.bounds) for reading, template in templates.items()}
+        short = np.minimum(n_words[CLOSED], n_words[OPEN]) < shortest
+        for reading, template in templates.items():
+            wanted = np.where(short, n_words[VERBATIM], 0) if reading == VERBATIM else np.where(
+                n_words[reading] >= shortest, np.minimum(n_words[reading], window), 0)
+            for size in np.unique(wanted[wanted > 0]).tolist():
+                at, hashes = template.windows(size)
+                own = wanted[np.searchsorted(template.bounds, at, "right") - 1] == size
+                yield reading, size, at[own], hashes[own]
+
+    return _readings(items, cut, (CLOSED, OPEN, VERBATIM))
+
+
+def _document_windows(texts: DataFrame, asked: list[tuple[int, int]], wanted: np.ndarray) -> DataFrame:
+    """Windows of ``texts`` in the ``asked`` readings and sizes, those only whose hash is in the filter ``wanted``."""
+    def cut(templates: dict[int, Template]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        for reading, size in asked:
+            at, hashes = templates[reading].windows(size)
+            found = wanted[hashes >> np.uint64(64 - FILTER_BITS)]
+            yield reading, size, at[found], hashes[found]
+
+    return _readings(texts, cut, sorted({reading for reading, _ in asked}))
+
+
+def _filter(items: DataFrame) -> np.ndarray:
+    """Which leading bits the window hashes of ``items`` have: at most 2 ** FILTER_BITS, packed by Spark.
+
+    A fuller filter spares less but loses nothing.
+    """
+    place = F.shiftrightunsigned("window", 64 - FILTER_BITS)
+    bitmaps = (items.select(place.alias("place")).groupBy(F.floor(F.col("place") / 32768).alias("part"))
+               .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")))
+    wanted = np.zeros((1 << FILTER_BITS) // 32768 * 4096, np.uint8)
+    for part, bits in bitmaps.collect():
+        wanted[part * 4096:(part + 1) * 4096] = np.frombuffer(bits, np.uint8)
+    return np.unpackbits(wanted, bitorder="little").astype(bool)
 
 
 def _passage(matches: list[dict], n_words: int, n_windows: int) -> tuple[float, bool, int, int]:
@@ -159,24 +201,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, coverag
     Columns: doc_id, item_id, coverage (share of the item's windows found in
     one stretch), verbatim (nothing in a placeholder was changed) and the first and
     last byte of the passage.  Items shorter than ``window`` template words are
-    looked for as a whole; those below ``shortest`` are too common to tell and
-    are not looked for.  Null texts contain nothing and are contained in
-    nothing; repeated rows count once; other columns are ignored.
+    looked for as a whole, and those below ``shortest`` word for word, ignoring
+    case and punctuation.  Null texts and items without words contain nothing and are
+    contained in nothing; repeated rows count once; other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    items = staged(_template_windows(items, list(range(shortest, window + 1)))
-                   .where(F.col("size") == F.least("n_words", F.lit(window))), "item-windows")
-    sizes = [row.size_ for row in items.select(F.col("size").alias("size_")).distinct().collect()]
-    # At most 2 ** FILTER_BITS places; a fuller filter spares less but loses nothing.
-    places = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[[row.place for row in items.select(places.alias("place")).distinct().collect()]] = True
-
+    items = staged(_item_windows(items, window, shortest), "item-windows")
+    # Sizes up to the window, and the few lengths of short items.
+    asked = sorted((row.reading, row.words) for row in items.select("reading", F.col("size").alias("words")).distinct().collect())
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = _template_windows(texts, sizes, wanted).alias("d").join(items.alias("i"), ["window", "size", "open_names"])
+    found = _document_windows(texts, asked, _filter(items)).alias("d").join(items.alias("i"), ["window", "size", "reading"])
     match = F.struct("d.place", F.col("i.place").alias("asked_place"), "d.begin", "d.stop",
                      F.col("i.slots").alias("asked"), F.col("d.slots").alias("found"))
-    found = (found.groupBy(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), "open_names")
+    found = (found.groupBy(F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), "reading")
              .agg(F.first("i.n_words").alias("n_words"), F.first(F.col("i.n_words") - F.col("size") + 1).alias("n_windows"),
                   F.collect_set(match).alias("matches"))
              .where(F.size(F.array_distinct("matches.asked_place")) >= coverage * F.col("n_windows")))

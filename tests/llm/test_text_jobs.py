@@ -380,3 +380,15 @@ def test_odd_ids_and_empty_tables(spark):
         assert (repair(chats.limit(n)).count() > 0) == (n > 0)
     groups = {(r["doc_id"], r["component_id"]) for r in near_duplicates(odd).collect()}
     assert groups == {(1, 1), (None, 1), (None, None)}
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    # Made-up questions and texts.
+    items = [(1, "Who wrote Hamlet?"), (2, "What is photosynthesis?"), (3, "?!"), (4, None), (5, "Ann-Marie Smith Jones")]
+    found = {1: "He asked: who wrote Hamlet? Nobody knew.", 2: "Who wrote Faust? What is gravity?", 3: "what is photosynthesis",
+             4: "Who then wrote Hamlet", 5: "", 6: None, 7: "We met Ann Marie Smith-Jones today.", 8: "We met Eve Miller today."}
+    got = contaminated(spark.createDataFrame(list(found.items()), "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (3, 2), (7, 5)]
+    assert all(r.coverage == 1 and r.verbatim for r in got)
+    assert found[1][got[0].begin:got[0].stop].lower() == "who wrote hamlet" or got[0].doc_id != 1
