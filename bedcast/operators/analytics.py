@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedcast.operators.panel import BED_TYPE
+
 FULL = 100.0
 
 
@@ -111,3 +113,56 @@ def rate_quantiles(panel: DataFrame, accuracy: int = 10_000) -> DataFrame:
                  F.percentile_approx("occupancy_rate", [0.5, 0.9], accuracy).alias("_q"))
             .select("sector", "capacity_type", "rows", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90")))
+
+
+def funded_capacity(latest: DataFrame) -> DataFrame:
+    """Monthly funded, in-service and occupied capacity per organisation and over all of them.
+
+    ``latest`` is the newest version of each program-day.  Grouping sets give the
+    organisations' rows and the totals (organization_id null) in one aggregation.
+    """
+    bed = F.coalesce(F.col("capacity_type") == BED_TYPE, F.lit(False))
+    rows = latest.select(
+        F.trunc("occupancy_date", "month").alias("month"), "organization_id",
+        F.when(bed, "Bed").otherwise("Room").alias("capacity_kind"),
+        *[F.when(bed, F.col(b)).otherwise(F.col(r)).alias(name) for name, b, r in (
+            ("funded", "capacity_funding_bed", "capacity_funding_room"),
+            ("in_service", "capacity_actual_bed", "capacity_actual_room"),
+            ("occupied", "occupied_beds", "occupied_rooms"))])
+    keys = ["month", "capacity_kind", "organization_id"]
+    return (rows.groupingSets([keys, keys[:2]], *keys)
+            .agg(*[F.sum(c).alias(c) for c in ("funded", "in_service", "occupied")])
+            .withColumn("in_service_share", F.try_divide("in_service", "funded"))
+            .withColumn("used_share", F.try_divide("occupied", "funded")))
+
+
+def lookback_errors(measures: DataFrame, lookbacks=(1, 3, 7, 14, 28), leads=range(5)) -> DataFrame:
+    """Error of the mean of recent days as a forecast, for each look-back and lead time.
+
+    The run takes place ``lead`` days before the day it forecasts and knows only
+    earlier days.  Running totals per program up to some days ago are shared by all
+    ranges: the sum over a range is the difference of two of them, so one window
+    over one shuffle answers them all.  A day counts for a lead only if the
+    shortest look-back, and with it every other, has a value.
+    """
+    def up_to(days_ago: int, what: F.Column) -> F.Column:
+        w = (Window.partitionBy("program_id").orderBy(F.unix_date("occupancy_date"))
+             .rangeBetween(Window.unboundedPreceding, -days_ago))
+        return F.coalesce(what.over(w), F.lit(0))
+
+    ends = sorted({lead + 1 + back for lead in leads for back in (0, *lookbacks)})
+    totals = measures.select("occupied", *[up_to(e, F.sum("occupied")).alias(f"sum_{e}") for e in ends],
+                             *[up_to(e, F.count("occupied")).alias(f"n_{e}") for e in ends])
+
+    def in_range(what: str, lead: int, back: int) -> F.Column:
+        return F.col(f"{what}_{lead + 1}") - F.col(f"{what}_{lead + 1 + back}")
+
+    forecasts = F.array(*[
+        F.struct(F.lit(back).alias("lookback_days"), F.lit(lead).alias("lead_days"),
+                 F.when(in_range("n", lead, min(lookbacks)) > 0,
+                        in_range("sum", lead, back) / F.nullif(in_range("n", lead, back), F.lit(0))).alias("forecast"))
+        for lead in leads for back in lookbacks])
+    error = F.col("forecast") - F.col("occupied")
+    return (totals.where("occupied is not null").select("occupied", F.inline(forecasts))
+            .where("forecast is not null").groupBy("lookback_days", "lead_days")
+            .agg(F.count("*").alias("rows"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")))

@@ -101,6 +101,11 @@ def measures_by_capacity_type(df: DataFrame) -> DataFrame:
                         .otherwise(F.col("occupancy_rate_rooms"))))
 
 
+MEASURE_SOURCES = ["program_id", "occupancy_date", "extract_date", "_id", "capacity_type",
+                   "capacity_actual_bed", "capacity_actual_room", "occupied_beds", "occupied_rooms",
+                   "occupancy_rate_beds", "occupancy_rate_rooms"]
+
+
 def latest_measures(raw: DataFrame) -> DataFrame:
     """Observed occupied, capacity and rate per (program_id, occupancy_date).
 
@@ -108,11 +113,7 @@ def latest_measures(raw: DataFrame) -> DataFrame:
     flag: the latest-version window is partitioned by program and day, so a
     filter on the day passes below it into the scan.
     """
-    latest = latest_versions(raw.select("program_id", "occupancy_date", "extract_date", "_id",
-                                        "capacity_type", "capacity_actual_bed",
-                                        "capacity_actual_room", "occupied_beds",
-                                        "occupied_rooms", "occupancy_rate_beds",
-                                        "occupancy_rate_rooms"))
+    latest = latest_versions(raw.select(*MEASURE_SOURCES))
     return measures_by_capacity_type(latest).select(
         "program_id", "occupancy_date", "occupied", "capacity_actual", "occupancy_rate")
 

@@ -14,7 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedcast.functions.dates import parse_local_time
+from bedcast.functions.bands import row_risk_band
+from bedcast.functions.dates import format_local_time, parse_local_time
+from bedcast.operators.panel import DIMENSIONS, KEY_IDS, attach_dimension_ids, entity_key
+from bedcast.sources.tables import FORECAST_SCORES
 
 LOG_KEY = ["occupancy_date", "pkey", "pred_time"]
 
@@ -196,3 +199,60 @@ def threshold_max_f1(scored: DataFrame, prob: str = "Yes", label: str = "is_full
     best = scoredf.orderBy(F.col("f1").desc_nulls_last(), F.col(prob).asc()).limit(1)
     return best.select(F.col(prob).alias("threshold"), "precision", "recall", "f1",
                        F.col("_rows").alias("rows"))
+
+
+def registered_ids(log: DataFrame, rows: DataFrame, dims=DIMENSIONS) -> DataFrame:
+    """Lookup (dimension, value, id) that keeps the ids the log already uses for each text.
+
+    A text takes the smallest id the log pairs it with; texts new to the log get
+    the next unused ids of their dimension, in order.
+    """
+    used = log.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value"), F.col(id_).cast("long").alias("id"))
+        for name, id_ in dims]))).groupBy("dimension", "value").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    known = used.where("value is not null and id is not null").select("dimension", "value", "id")
+    last = used.groupBy("dimension").agg(F.max("last").alias("last"))
+    texts = rows.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name, _ in dims]))).distinct()
+    new = (texts.where("value is not null").join(known, ["dimension", "value"], "left_anti").join(last, "dimension", "left")
+           .withColumn("id", F.coalesce("last", F.lit(0))
+                       + F.row_number().over(Window.partitionBy("dimension").orderBy("value"))))
+    return known.unionByName(new.select("dimension", "value", "id"))
+
+
+DETAILS = ["organization_name", "location_name", "program_name", "location_address", "location_postal_code",
+           "location_city", "location_province", *(name for name, _ in DIMENSIONS)]
+
+
+def log_rows(scored: DataFrame, panel: DataFrame, log: DataFrame) -> DataFrame:
+    """A scored run with all columns of the prediction log.
+
+    Names, addresses and types come from the latest panel row of the scored key;
+    dimension ids, and with them ``pkey``, match the runs that ``log`` holds.
+    """
+    latest = (panel.groupBy("pkey").agg(F.max_by(F.struct(*DETAILS), "occupancy_date").alias("latest"))
+              .select("pkey", "latest.*"))
+    known = [c for c in scored.columns if c not in (*DETAILS, *(id_ for _, id_ in DIMENSIONS))]
+    rows = (scored.select(*known).join(latest, "pkey")
+            .withColumn("occupied", F.col("avg_occupied_l7d"))
+            .withColumn("occupancy_rate", F.when(F.col("avg_occupancy_rate_l7d") == 100, "Yes").otherwise("No"))
+            .withColumn("pred_time", format_local_time("pred_time")))
+    return (attach_dimension_ids(rows, registered_ids(log, rows)).withColumn("pkey", entity_key(*KEY_IDS))
+            .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FORECAST_SCORES.fields]))
+
+
+NEWEST_COLUMNS = ["occupancy_date", "pkey", "program_id", "program_name", "organization_id", "organization_name",
+                  "location_id", "location_name", "location_address", "location_city", "location_postal_code", "sector",
+                  "capacity_type", "pred_capacity_actual", "pred_occupied", "pred_available", "pred_fully_occupied",
+                  "pred_occupancy_rate", "fmt", "pred_time"]
+
+
+def newest_run_report(log: DataFrame, since: dt.date) -> DataFrame:
+    """The newest run's rows for every program and day from ``since`` on, with the adjusted values."""
+    recent = log.where(F.col("occupancy_date") >= F.lit(since))
+    newest = Window.partitionBy("program_id", "occupancy_date").orderBy(parse_local_time("pred_time").desc_nulls_last())
+    rows = reconcile(recent.dropDuplicates(LOG_KEY).withColumn("run", F.rank().over(newest)).where("run = 1"))
+    return (rows.withColumn("pred_occupied", F.col("pred_occupied_adj"))
+            .withColumn("pred_fully_occupied", F.col("pred_fully_occupied_adj"))
+            .withColumn("pred_occupancy_rate", F.col("pred_occupancy_rate_adj"))
+            .withColumn("fmt", row_risk_band("pred_occupancy_rate")).select(*NEWEST_COLUMNS))

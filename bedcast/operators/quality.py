@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from bedcast.functions.dates import whole_days_between
 from bedcast.operators.panel import BED_TYPE
 
+#: Bed and room capacity as published; any other text is a fault.
+CAPACITY_TYPES = (BED_TYPE, "Room Based Capacity")
+#: Percentage points by which a published rate may differ from its counts.
+RATE_TOLERANCE = 0.01
 ROW_IDENTITY = ["_id", "extract_date", "occupancy_date"]
 
 
@@ -168,3 +172,25 @@ def constant_columns(df: DataFrame, exclude=()) -> DataFrame:
     return (stats.select(F.inline(pairs))
             .where(F.col("s.lo").eqNullSafe(F.col("s.hi")))
             .select("column_name", F.col("s.lo").alias("value")))
+
+
+def row_faults(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with at least one fault, all columns and ``reasons``.
+
+    The capacity type decides whether the bed or the room columns count; without a
+    known type nothing else is checked.  Reasons come in alphabetical order.  Only
+    faulty rows are shuffled to find repeated ones.
+    """
+    bed, room = (F.col("capacity_type") == F.lit(t) for t in CAPACITY_TYPES)
+    capacity, occupied, rate = (F.when(bed, F.col(b)).when(room, F.col(r)) for b, r in (
+        ("capacity_actual_bed", "capacity_actual_room"), ("occupied_beds", "occupied_rooms"),
+        ("occupancy_rate_beds", "occupancy_rate_rooms")))
+    known = F.coalesce(bed | room, F.lit(False))
+    off = F.abs(rate - 100 * occupied / F.nullif(capacity, F.lit(0))) > RATE_TOLERANCE
+    faults = [("capacity_type", ~known),
+              ("missing_count", known & (capacity.isNull() | occupied.isNull())),
+              ("over_capacity", occupied > capacity),
+              ("rate_mismatch", (capacity > 0) & occupied.isNotNull() & (rate.isNull() | off))]
+    reasons = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults]))
+    return (raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+            .dropDuplicates(ROW_IDENTITY))

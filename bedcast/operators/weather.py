@@ -15,22 +15,48 @@ TEMPS = ["temp_min", "temp_max", "temp_avg"]
 
 def weather_history_daily(history: DataFrame, stn: str = DEFAULT_STATION[0],
                           wban: str = DEFAULT_STATION[1]) -> DataFrame:
-    """One row per day for one station; 9999.9 marks a missing min or max.
+    """One row per day for one station; 9999.9 marks a missing min or max."""
+    one = history.where((F.col("stn") == stn) & (F.col("wban") == wban))
+    return station_days(one).select("date", *TEMPS)
+
+
+def station_days(history: DataFrame) -> DataFrame:
+    """One row per station and day with its temperatures; 9999.9 marks a missing one.
 
     A day with several different rows keeps the one with the largest
     count_temp, then the largest temp.
     """
-    rows = (history.where((F.col("stn") == stn) & (F.col("wban") == wban)).distinct()
+    rows = (history.distinct()
             .withColumn("temp_min", F.when(F.col("min") != MISSING_TEMP, F.col("min")))
             .withColumn("temp_max", F.when(F.col("max") != MISSING_TEMP, F.col("max"))))
-    w = Window.partitionBy("date").orderBy(
+    w = Window.partitionBy("stn", "wban", "date").orderBy(
         F.col("count_temp").desc_nulls_last(), F.col("temp").desc_nulls_last(),
         F.col("temp_max").desc_nulls_last(), F.col("temp_min").desc_nulls_last())
     return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-            .select("date", "temp_min", "temp_max",
+            .select("stn", "wban", "date", "temp_min", "temp_max",
                     ((F.col("temp_min") + F.col("temp_max")) / 2).alias("temp_avg")))
 
 
+def fill_from_other_stations(history: DataFrame, main: tuple[str, str] = DEFAULT_STATION) -> DataFrame:
+    """One row for every calendar day of ``history``, from one station each.
+
+    A day without both temperatures at the ``main`` station comes from the first
+    other station, by its numbers, that has them; ``filled`` says so.  If none
+    has, what the main station knows stays.
+    """
+    is_main = (F.col("stn") == main[0]) & (F.col("wban") == main[1])
+    complete = F.col("temp_avg").isNotNull()
+    rank = F.struct(~complete, ~is_main, "stn", "wban")
+    chosen = (station_days(history).where(complete | is_main).groupBy("date")
+              .agg(F.min_by(F.struct(*TEMPS, "stn", "wban"), rank).alias("day")).select("date", "day.*"))
+    span = history.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    return (days.join(chosen, "date", "left")
+            .select("date", *TEMPS, F.coalesce("stn", F.lit(main[0])).alias("stn"),
+                    F.coalesce("wban", F.lit(main[1])).alias("wban"))
+            .withColumn("filled", ~is_main))
+
+
 def latest_forecast_per_date(forecasts: DataFrame, as_of: dt.date,
                              feed_key: str | None = DEFAULT_FEED) -> DataFrame:
     """One forecast per date on or after ``as_of``: the newest fetch, ties to the largest id.

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcast.models import recipe as RC, registry, search as S
 from bedcast.operators import panel as P
-from bedcast.operators.predictions import capacity_pressure, reconcile, stamp_run
+from bedcast.operators.columns import select_columns
+from bedcast.operators.predictions import (capacity_pressure, log_rows, newest_run_report, reconcile,
+                                           stamp_run)
 from bedcast.operators.weather import join_weather
-from bedcast.plans.common import FEATURE_AS_OF, LOAD_NOW, STUDY_ORGS
+from bedcast.plans.common import FEATURE_AS_OF, LOAD_NOW, STUDY_ORGS, source
 from bedcast.plans.panel_jobs import build_panel, training_table
 from bedcast.plans.weather_jobs import weather_gap_fill
 from bedcast.session import ensure_checkpoint_dir, run_folder, table_path
 from bedcast.sources import sinks
-from bedcast.sources.tables import source_path
+from bedcast.sources.tables import FORECAST_SCORES, source_path
 
 KINDS = ("full", "occupied")
 DEPLOYED_STACK = {"full": "stack_all", "occupied": "stack_best_of_family"}
@@ -204,19 +208,85 @@ def scored_run(spark: SparkSession, data_dir: str, now: dt.datetime = LOAD_NOW)
     s2 = score_rows(occ.model, s1, "occupied").select(*s1.columns, "pred_occupied")
     return (stamp_run(reconcile(s2.withColumn("pred_capacity_actual",
                                               F.col("avg_capacity_actual_l7d"))), now)
-            .withColumn("program_id", F.col("program_id").cast("long"))
-            .withColumn("location_id", F.col("location_id").cast("long")))
+            .withColumns({c: F.col(c).cast("long") for c in P.KEY_IDS}))
 
 
 def daily_forecast_scoring(spark: SparkSession, data_dir: str,
                            now: dt.datetime = LOAD_NOW) -> DataFrame:
-    """Daily run: score the next five days and append the rows to the prediction log."""
-    rows = scored_run(spark, data_dir, now).select(*SCORED_COLUMNS)
-    log_path = table_path(spark, "prediction_log_runs")
-    sinks.append_batch(rows, log_path, sinks.batch_id_for("scoring", now))
-    batch = sinks.batch_id_for("scoring", now)
-    return (spark.read.parquet(log_path).where(F.col(sinks.BATCH_COLUMN) == batch)
-            .select(*SCORED_COLUMNS))
+    """Daily run: score the next five days and append them, with all log columns, to the
+    ``prediction_log_runs`` table."""
+    scored = scored_run(spark, data_dir, now).checkpoint()
+    append_run(spark, data_dir, scored, source(spark, data_dir, "forecast_scores"),
+               table_path(spark, "prediction_log_runs"), now)
+    return scored.select(*SCORED_COLUMNS)
+
+
+def append_run(spark: SparkSession, data_dir: str, scored: DataFrame, log: DataFrame, log_path: str,
+               now: dt.datetime) -> None:
+    """Append a scored run to the prediction log at ``log_path`` as one batch.
+
+    Ids and keys match those of ``log``; running the same hour again replaces its batch.
+    """
+    panel = build_panel(spark, data_dir).where(F.col("organization_id").isin(list(STUDY_ORGS)))
+    sinks.append_batch(log_rows(scored, panel, log), log_path, sinks.batch_id_for("scoring", now))
+
+
+def scored_run_to_report(spark: SparkSession, data_dir: str, log_path: str, now: dt.datetime = LOAD_NOW,
+                         since: dt.date = FEATURE_AS_OF) -> DataFrame:
+    """Score the daily run into the prediction log at ``log_path``, then report the newest run of
+    every program and day from that log."""
+    ensure_checkpoint_dir(spark)
+    append_run(spark, data_dir, scored_run(spark, data_dir, now).checkpoint(), read_log(spark, log_path), log_path, now)
+    return newest_run_report(read_log(spark, log_path), since)
+
+
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The prediction log stored in batches at ``log_path``."""
+    return spark.read.schema(FORECAST_SCORES).parquet(log_path)
+
+
+def scoring_table_build(spark: SparkSession, data_dir: str, as_of: dt.date = FEATURE_AS_OF) -> DataFrame:
+    """The rows that the daily run scores, with the columns that models use."""
+    return scoring_table(scoring_features(spark, data_dir, as_of))
+
+
+def scoring_table(features: DataFrame) -> DataFrame:
+    """Day, ids, measures and temperatures of scoring features, chosen by the pattern of their names.
+
+    A column added later passes if its name fits.  The mean rate becomes the label that
+    training uses.
+    """
+    chosen = select_columns(features, names=["occupancy_date", "occupied", "capacity_actual", "occupancy_rate"],
+                            matching="(?i)(_id$|^temp)")
+    first = ["occupancy_date", *P.KEY_IDS, "occupied", "capacity_actual", "occupancy_rate"]
+    return (chosen.withColumn("occupancy_rate", P.label_full())
+            .select(*first, *[c for c in chosen.columns if c not in first]))
+
+
+def walk_forward_retraining(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2023, 1, 1),
+                            months: int = 9) -> DataFrame:
+    """Each month's days scored by a classifier that saw only earlier days.
+
+    Recipe and model are fitted anew for every month on a growing window of the same
+    table, so the scores show how the classifier would have held up over time.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = labelled(training_table(spark, data_dir), "full").checkpoint()
+    scored, following = [], first
+    for _ in range(months):
+        month, following = following, (following + dt.timedelta(days=31)).replace(day=1)
+        known = rows.where(F.col("occupancy_date") < F.lit(month))
+        ahead = rows.where((F.col("occupancy_date") >= F.lit(month)) & (F.col("occupancy_date") < F.lit(following)))
+        recipe, _ = RC.fit_recipe(known, RC.TARGETS["full"])
+        train_rows = recipe.transform(RC.as_categories(known)).select("features", "label").cache()
+        model = S.classifier_candidates()[0].estimator.fit(train_rows)
+        found = model.transform(recipe.transform(RC.as_categories(ahead)))
+        scored.append(found.select(
+            F.col("program_id").cast("long").alias("program_id"), "occupancy_date", F.lit(month).alias("month"),
+            F.col("occupancy_rate").alias("label"), F.lit(train_rows.count()).cast("long").alias("trained_rows"),
+            vector_to_array("probability")[1].alias("p_yes")))
+        train_rows.unpersist()
+    return functools.reduce(DataFrame.unionByName, scored)
 
 
 def capacity_pressure_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from bedcast.functions.dates import calendar_columns
 from bedcast.operators import analytics, panel as P, quality
 from bedcast.operators.predictions import cap_to_capacity
 from bedcast.operators.report import location_stats
-from bedcast.operators.weather import join_weather, weather_history_daily
+from bedcast.operators.weather import (DEFAULT_STATION, fill_from_other_stations, join_weather,
+                                       weather_history_daily)
 from bedcast.plans.common import (COHORT_SINCE, FEATURE_AS_OF, STUDY_END, STUDY_ORGS,
                                   STUDY_START, TRAIN_END, save_table, source)
 
@@ -42,10 +43,11 @@ def features(spark: SparkSession, data_dir: str, as_of: dt.date = FEATURE_AS_OF,
     return P.forecast_features(panel, as_of)
 
 
-def forecast_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_features_build(spark: SparkSession, data_dir: str,
+                            as_of: dt.date = FEATURE_AS_OF) -> DataFrame:
     """Scoring features of the run on the feature as-of day, written as
     ``forecast_features``: 7-day means before the run day, one row per forecast day."""
-    return save_table(features(spark, data_dir), "forecast_features")
+    return save_table(features(spark, data_dir, as_of), "forecast_features")
 
 
 def pkey_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +119,10 @@ def occupancy_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.occupancy_by_weekday(build_panel(spark, data_dir))
 
 
-def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily observed weather of the default station."""
-    return weather_history_daily(source(spark, data_dir, "weather_history"))
+def weather_daily(spark: SparkSession, data_dir: str, stn: str = DEFAULT_STATION[0],
+                  wban: str = DEFAULT_STATION[1]) -> DataFrame:
+    """Daily observed weather of one station."""
+    return weather_history_daily(source(spark, data_dir, "weather_history"), stn, wban)
 
 
 def full_rate_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,3 +190,19 @@ def organizations_by_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.organizations_by_locations(source(spark, data_dir, "occupancy_raw"),
                                               COHORT_SINCE)
 
+
+def lookback_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the mean of the last 1 to 28 days predicts occupancy up to four days ahead, over all history."""
+    raw = source(spark, data_dir, "occupancy_raw").select(*P.MEASURE_SOURCES)
+    # Partitioned by program, the latest versions and the running totals need no further shuffle.
+    return analytics.lookback_errors(P.latest_measures(raw.repartition("program_id")))
+
+
+def funded_capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funded, in-service and occupied capacity per month and organisation, with totals."""
+    return analytics.funded_capacity(P.latest_versions(source(spark, data_dir, "occupancy_raw")))
+
+
+def weather_history_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily observed weather without gaps: days the main station lacks come from another one."""
+    return fill_from_other_stations(source(spark, data_dir, "weather_history"))

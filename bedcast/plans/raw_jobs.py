@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bedcast.functions.dates import format_local_time, parse_date
 from bedcast.operators import analytics, ingest, quality
 from bedcast.operators.panel import latest_measures
-from bedcast.plans.common import ACTUALS_SINCE, source
+from bedcast.plans.common import ACTUALS_SINCE, save_table, source
 from bedcast.sources import catalog as C
 from bedcast.sources.snapshot import SNAPSHOT_DATE, column_name_map, snapshot_as_raw
 from bedcast.sources.tables import RAW_COLUMNS
@@ -121,6 +121,14 @@ def latest_resource_per_package(spark: SparkSession, data_dir: str) -> DataFrame
     return C.latest_resource_per_package(source(spark, data_dir, "resource_catalog"))
 
 
-def current_year_resource(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """The single resource the yearly snapshot load reads."""
-    return C.current_year_resource(source(spark, data_dir, "resource_catalog"), year=year)
+def current_year_resource(spark: SparkSession, data_dir: str, year: int = 2023,
+                          package: str | None = None) -> DataFrame:
+    """The single resource of a package that the yearly snapshot load reads."""
+    return C.current_year_resource(source(spark, data_dir, "resource_catalog"), package, year)
+
+
+def occupancy_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose counts are missing or contradict each other; whole rows go to the
+    ``occupancy_quarantine`` table for review."""
+    kept = save_table(quality.row_faults(source(spark, data_dir, "occupancy_raw")), "occupancy_quarantine")
+    return kept.select("_id", "occupancy_date", "extract_date", "program_id", "reasons")

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedcast.operators import predictions as PR, quality, report as RP
+from bedcast.operators import columns, predictions as PR, quality, report as RP
 from bedcast.plans.common import (ACTUALS_SINCE, REPORT_AS_OF, REPORT_END, save_table,
                                   source)
 from bedcast.operators.panel import latest_measures
+from bedcast.operators.referrals import referral_options
 from bedcast.plans.panel_jobs import build_panel
 from bedcast.session import ensure_checkpoint_dir, lake_dir
 from bedcast.sources import sinks
@@ -189,7 +190,7 @@ def forecast_accuracy_by_location(spark: SparkSession, data_dir: str) -> DataFra
 
 def prediction_log_compaction(spark: SparkSession, log_path: str, output_root: str,
                               table: str = "prediction_log") -> DataFrame:
-    """Rewrite a prediction log without repeated rows, ordered by forecast day.
+    """Rewrite a prediction log without repeated rows, each file holding days of one month.
 
     The compacted log becomes the new version of the catalog table ``table``
     in one switch after the write (see ``sinks.replace_table``).  Compacting
@@ -200,8 +201,8 @@ def prediction_log_compaction(spark: SparkSession, log_path: str, output_root: s
     # Ranges of days and keys: a busy month is split, and a reader of some days skips the other files.
     ordered = (PR.distinct_log(logdf).repartitionByRange("occupancy_date", "pkey")
                .sortWithinPartitions("occupancy_date", "pkey"))
-    version = sinks.replace_table(spark, ordered, table, output_root)
-    return spark.read.schema(ordered.schema).parquet(version)
+    version = sinks.replace_table(spark, ordered, table, output_root, F.date_format("occupancy_date", "yyyy-MM"))
+    return spark.read.schema(ordered.schema).option("recursiveFileLookup", True).parquet(version)
 
 
 def compact_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +212,15 @@ def compact_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from bedcast.sources.tables import source_path
     return prediction_log_compaction(spark, source_path(data_dir, "forecast_scores"),
                                      table_path(spark, "prediction_log"))
+
+
+def actuals_for_predicted(spark: SparkSession, data_dir: str,
+                          since: dt.date = ACTUALS_SINCE) -> DataFrame:
+    """Observed days since ``since`` of every program that was ever predicted."""
+    return columns.actuals_for_predicted(build_panel(spark, data_dir), log(spark, data_dir), since)
+
+
+def overflow_referral_options(spark: SparkSession, data_dir: str,
+                              as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """For every program predicted full, the three nearest of its kind with space that day."""
+    return referral_options(current(spark, data_dir, as_of), geocode_lookup(spark, data_dir))

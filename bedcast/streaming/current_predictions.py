@@ -22,6 +22,8 @@ from bedcast.sources.tables import FORECAST_SCORES
 
 KEY = ["pkey", "occupancy_date"]
 MONTH = "forecast_month"
+CURRENT_SCHEMA = ("pkey string, occupancy_date date, pred_time string, pred_at timestamp, program_id long, "
+                  "location_id long, pred_capacity_actual double, pred_occupied double, pred_fully_occupied string")
 VALUE_COLUMNS = [c for c in RANKED_COLUMNS if c not in KEY + ["pred_rank"]]
 
 
@@ -70,12 +72,8 @@ def upsert_current(batch: DataFrame, table: str) -> None:
         touched = current.join(F.broadcast(months), MONTH, "left_semi")
         kept = touched.join(updates.select(*KEY), KEY, "left_anti")
         merged = kept.select(*updates.columns).unionByName(updates).checkpoint()
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(MONTH).parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(table))
     updates.unpersist()
 
 
@@ -98,6 +96,7 @@ def current_prediction_stream(spark: SparkSession, source_dir: str, table: str,
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current table as ranked rows (all rank 1)."""
-    return (spark.read.parquet(table).drop(MONTH)
+    # A table that no batch has filled yet has no file to take a schema from.
+    return (spark.read.schema(CURRENT_SCHEMA).parquet(table)
             .withColumn("pred_rank", F.lit(1))
             .select(*RANKED_COLUMNS))

@@ -74,12 +74,13 @@ def test_column_helpers(spark):
     df = spark.createDataFrame(
         [("k1", dt.date(2024, 1, 2), 3, 1.0), ("k2", dt.date(2024, 1, 1), None, 2.0)],
         "pkey string, occupancy_date date, occupied long, avg_occupied_l7d double")
+    ids = df.withColumn("program_id", F.substring("pkey", 2, 1).cast("long"))
     assert rename_columns(df, {"avg_occupied_l7d": "occupied_mean"}, strip="_mean").columns == [
         "pkey", "occupancy_date", "occupied", "occupied"]
     assert select_columns(df, starts_with="occ").columns == ["occupancy_date", "occupied"]
     assert select_columns(df, matching="_l7d$", drop=True).columns == [
         "pkey", "occupancy_date", "occupied"]
     assert [r[0] for r in sort_rows(df, ["occupied"], descending=True).collect()] == ["k1", "k2"]
-    preds = spark.createDataFrame([("k1",)], "pkey string")
-    kept = actuals_for_predicted(df, preds, dt.date(2024, 1, 1)).collect()
-    assert [tuple(r) for r in kept] == [("k1", dt.date(2024, 1, 2), 3)]
+    preds = spark.createDataFrame([(1,), (1,)], "program_id long")
+    kept = actuals_for_predicted(ids, preds, dt.date(2024, 1, 1)).collect()
+    assert [tuple(r) for r in kept] == [(1, dt.date(2024, 1, 2), "k1", 3)]

@@ -12,6 +12,7 @@ from bedcast.models import search as S
 from bedcast.plans import ingest_jobs as IJ, report_jobs
 from bedcast.plans.common import LOAD_NOW, source
 from bedcast.sources import files, sinks
+from bedcast.sources.tables import source_path
 
 
 def folder(tmp_path) -> str:
@@ -39,10 +40,29 @@ def test_batch_without_rows_reads_as_empty(spark, tmp_path):
 
 
 def test_truncate_replaces_a_table_that_it_reads(spark, tmp_path):
-    path = folder(tmp_path)
-    sinks.write_table(spark.range(10), path)
-    after = sinks.write_table(spark.read.parquet(path).where("id < 3"), path, write="truncate")
-    assert after.count() == 3
+    name, root = f"t_{uuid.uuid4().hex[:8]}", folder(tmp_path)
+    sinks.write_table(spark.range(10), name, root)
+    assert sinks.write_table(spark.range(2), name, root).count() == 12
+    after = sinks.write_table(spark.table(name).where("id < 3"), name, root, write="truncate")
+    assert after.count() == 5
+
+
+def test_stopped_truncate_leaves_the_old_table(spark, tmp_path):
+    name, root = f"t_{uuid.uuid4().hex[:8]}", folder(tmp_path)
+    sinks.write_table(spark.range(10), name, root)
+    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        sinks.write_table(failing, name, root, write="truncate").count()
+    assert spark.table(name).count() == 10
+
+
+def test_compacted_log_keeps_months_apart(spark, sf0001, tmp_path):
+    name, root = f"t_{uuid.uuid4().hex[:8]}", folder(tmp_path)
+    for _ in range(2):
+        got = report_jobs.prediction_log_compaction(spark, source_path(sf0001, "forecast_scores"), root, name)
+    months = got.select(F.input_file_name().alias("file"), F.trunc("occupancy_date", "month").alias("month")).distinct()
+    assert months.count() == months.select("file").distinct().count() > 1
+    assert spark.table(name).exceptAll(got).isEmpty() and spark.table(name).count() == got.count() > 0
 
 
 def test_replaced_table_is_switched_in_place(spark, tmp_path):
