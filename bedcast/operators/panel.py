@@ -118,14 +118,32 @@ def latest_measures(raw: DataFrame) -> DataFrame:
         "program_id", "occupancy_date", "occupied", "capacity_actual", "occupancy_rate")
 
 
+def with_keys(latest: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Latest versions with their measures, trimmed addresses, dimension ids and ``pkey``."""
+    panel = (measures_by_capacity_type(latest)
+             .withColumn("location_address", trim_text("location_address"))
+             .withColumn("location_city", trim_text("location_city")))
+    return attach_dimension_ids(panel, lookup).withColumn("pkey", entity_key(*KEY_IDS))
+
+
+def known_at_runs(raw: DataFrame, runs: DataFrame, lookback: int = 7) -> DataFrame:
+    """Each program-day of the ``lookback`` days before a run, in the latest version that the run knew.
+
+    ``runs`` has one row per run: its day ``run_date`` and the instant ``run_at``.  Every raw
+    row meets only the runs of the days after it, so one plan serves runs of any number, and
+    rows loaded later, restatements among them, stay out.
+    """
+    days = F.sequence(F.date_add("occupancy_date", 1), F.date_add("occupancy_date", lookback))
+    rows = (raw.withColumn("run_date", F.explode(days)).join(F.broadcast(runs), "run_date")
+            .where(F.col("extract_date") < F.col("run_at")))
+    return latest_versions(rows, ("run_date", "program_id", "occupancy_date"))
+
+
 def occupancy_panel(raw: DataFrame) -> DataFrame:
     """Clean program x day panel from the raw layer (see module notes)."""
     lookup = dimension_ids(raw)
     latest = latest_versions(raw.repartition("program_id"))
-    panel = (measures_by_capacity_type(latest)
-             .withColumn("location_address", trim_text("location_address"))
-             .withColumn("location_city", trim_text("location_city")))
-    panel = attach_dimension_ids(panel, lookup).withColumn("pkey", entity_key(*KEY_IDS))
+    panel = with_keys(latest, lookup)
     per_program = Window.partitionBy("program_id")
     single = ((F.min("pkey").over(per_program) == F.max("pkey").over(per_program))
               & F.min("location_name").over(per_program).eqNullSafe(
@@ -195,19 +213,28 @@ def forecast_features(panel: DataFrame, as_of: dt.date, horizon: int = 5,
     """
     start = as_of - dt.timedelta(days=lookback)
     end = as_of - dt.timedelta(days=1)
+    days = F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=horizon - 1)))
+    return _means_per_key(date_window(panel, "occupancy_date", start, end), days)
+
+
+def features_of_runs(known: DataFrame, horizon: int = 5) -> DataFrame:
+    """Scoring features of every ``run_date`` of ``known``, the rows that each run averages."""
+    days = F.sequence(F.col("run_date"), F.date_add("run_date", horizon - 1))
+    return _means_per_key(known, days, "run_date")
+
+
+def _means_per_key(rows: DataFrame, days: F.Column, *run: str) -> DataFrame:
     carried = [c for c in KEY_IDS] + ["sector", "overnight_service_type", "capacity_type"]
-    grouped = (date_window(panel, "occupancy_date", start, end)
-               .groupBy(*FEATURE_GROUP)
+    grouped = (rows.groupBy(*run, *FEATURE_GROUP)
                .agg(F.avg("capacity_actual").alias("avg_capacity_actual_l7d"),
                     F.avg("occupied").alias("avg_occupied_l7d"),
                     F.avg("occupancy_rate").alias("avg_occupancy_rate_l7d"),
                     F.max_by(F.struct(*carried), F.col("occupancy_date")).alias("_latest")))
-    days = F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=horizon - 1)))
     return (grouped.withColumn("occupancy_date", F.explode(days))
-            .select("occupancy_date", "pkey", *[F.col(f"_latest.{c}").alias(c) for c in KEY_IDS],
+            .select(*run, "occupancy_date", "pkey", *[F.col(f"_latest.{c}").alias(c) for c in KEY_IDS],
                     *FEATURE_GROUP[1:], *[F.col(f"_latest.{c}").alias(c) for c in carried[9:]],
                     "avg_capacity_actual_l7d", "avg_occupied_l7d", "avg_occupancy_rate_l7d")
-            .select(*FEATURE_COLUMNS))
+            .select(*run, *FEATURE_COLUMNS))
 
 
 def key_counts(features: DataFrame, key: str = "pkey", max_rows: int = 5) -> DataFrame:
@@ -217,7 +244,7 @@ def key_counts(features: DataFrame, key: str = "pkey", max_rows: int = 5) -> Dat
             .orderBy(F.col("n").desc(), F.col(key)))
 
 
-def drop_overfull_keys(features: DataFrame, key: str = "pkey", max_rows: int = 5) -> DataFrame:
+def drop_overfull_keys(features: DataFrame, key: str | list[str] = "pkey", max_rows: int = 5) -> DataFrame:
     """Distinct rows, then every row of a key with more than ``max_rows`` rows removed.
 
     A key is removed completely, never partly.

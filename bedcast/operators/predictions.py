@@ -224,16 +224,26 @@ DETAILS = ["organization_name", "location_name", "program_name", "location_addre
            "location_city", "location_province", *(name for name, _ in DIMENSIONS)]
 
 
-def log_rows(scored: DataFrame, panel: DataFrame, log: DataFrame) -> DataFrame:
+def missed_runs(log: DataFrame, hour: int = 12) -> DataFrame:
+    """Days between the log's first and last run day without any run: ``run_date``, and ``run_at`` in UTC."""
+    ran = log.select(F.to_date(F.substring("pred_time", 1, 10)).alias("run_date")).distinct()
+    span = ran.agg(F.min("run_date").alias("first"), F.max("run_date").alias("last")).where("first is not null")
+    at = F.timestamp_seconds(F.unix_date("run_date") * 86_400 + hour * 3_600)
+    return (span.select(F.explode(F.sequence("first", "last")).alias("run_date"))
+            .join(ran, "run_date", "left_anti").withColumn("run_at", at))
+
+
+def log_rows(scored: DataFrame, panel: DataFrame, log: DataFrame, keys=("pkey",)) -> DataFrame:
     """A scored run with all columns of the prediction log.
 
     Names, addresses and types come from the latest panel row of the scored key;
     dimension ids, and with them ``pkey``, match the runs that ``log`` holds.
+    Rows of several runs also need the run's column in ``keys``.
     """
-    latest = (panel.groupBy("pkey").agg(F.max_by(F.struct(*DETAILS), "occupancy_date").alias("latest"))
-              .select("pkey", "latest.*"))
+    latest = (panel.groupBy(*keys).agg(F.max_by(F.struct(*DETAILS), "occupancy_date").alias("latest"))
+              .select(*keys, "latest.*"))
     known = [c for c in scored.columns if c not in (*DETAILS, *(id_ for _, id_ in DIMENSIONS))]
-    rows = (scored.select(*known).join(latest, "pkey")
+    rows = (scored.select(*known).join(latest, list(keys))
             .withColumn("occupied", F.col("avg_occupied_l7d"))
             .withColumn("occupancy_rate", F.when(F.col("avg_occupancy_rate_l7d") == 100, "Yes").otherwise("No"))
             .withColumn("pred_time", format_local_time("pred_time")))

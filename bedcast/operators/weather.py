@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedcast.functions.dates import utc_date
+
 MISSING_TEMP = 9999.9
 DEFAULT_STATION = ("716240", "99999")
 DEFAULT_FEED = "LK-40352"
@@ -105,6 +107,25 @@ def fill_weather_gaps(latest: DataFrame, as_of: dt.date, horizon: int = 5,
     return out.select("date", *TEMPS, "filled")
 
 
+def forecasts_known_at_runs(forecasts: DataFrame, runs: DataFrame, horizon: int = 5,
+                            feed_key: str = DEFAULT_FEED) -> DataFrame:
+    """The temperatures each run would have used: one row per ``run_date`` and forecast day.
+
+    Of the replies fetched before a run's instant ``run_at`` the newest counts; gaps are
+    filled with the means over the run's other days, as in ``fill_weather_gaps``.
+    """
+    rows = (forecasts.where((F.col("feed_key") == feed_key) & (utc_date("fetched_at") <= F.col("date"))).distinct()
+            .withColumn("run_date", F.explode(F.sequence(utc_date("fetched_at"), F.col("date"))))
+            .join(F.broadcast(runs), "run_date").where(F.col("fetched_at") < F.col("run_at")))
+    newest = F.max_by(F.struct(*TEMPS), F.struct("fetched_at", "fetch_id"))
+    latest = rows.groupBy("run_date", "date").agg(newest.alias("latest")).select("run_date", "date", "latest.*")
+    means = latest.groupBy("run_date").agg(*[F.avg(c).alias(f"mean_{c}") for c in TEMPS])
+    days = runs.select("run_date", F.explode(F.sequence("run_date", F.date_add("run_date", horizon - 1))).alias("date"))
+    gap = F.col("temp_min").isNull()
+    return (days.join(latest, ["run_date", "date"], "left").join(means, "run_date", "left")
+            .select("run_date", "date", *[F.when(gap, F.col(f"mean_{c}")).otherwise(F.col(c)).alias(c) for c in TEMPS]))
+
+
 def join_weather(features: DataFrame, weather: DataFrame, date_col: str = "occupancy_date",
                  weather_date: str = "date") -> DataFrame:
     """Left join daily weather on the feature date; the weather date is dropped.

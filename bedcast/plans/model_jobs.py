@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from bedcast.models import recipe as RC, registry, search as S
 from bedcast.operators import panel as P
 from bedcast.operators.columns import select_columns
-from bedcast.operators.predictions import (capacity_pressure, log_rows, newest_run_report, reconcile,
-                                           stamp_run)
-from bedcast.operators.weather import join_weather
+from bedcast.operators.predictions import (capacity_pressure, log_rows, missed_runs, newest_run_report,
+                                           reconcile, stamp_run)
+from bedcast.operators.weather import forecasts_known_at_runs, join_weather
 from bedcast.plans.common import FEATURE_AS_OF, LOAD_NOW, STUDY_ORGS, source
 from bedcast.plans.panel_jobs import build_panel, training_table
-from bedcast.plans.weather_jobs import weather_gap_fill
+from bedcast.plans.weather_jobs import parsed_forecasts, weather_gap_fill
 from bedcast.session import ensure_checkpoint_dir, run_folder, table_path
 from bedcast.sources import sinks
 from bedcast.sources.tables import FORECAST_SCORES, source_path
@@ -183,8 +184,12 @@ def scoring_features(spark: SparkSession, data_dir: str, as_of: dt.date = FEATUR
     panel = build_panel(spark, data_dir).where(F.col("organization_id").isin(list(STUDY_ORGS)))
     feats = P.drop_overfull_keys(P.forecast_features(panel, as_of))
     weather = weather_gap_fill(spark, data_dir, as_of, fill)
-    return (join_weather(feats, weather)
-            .withColumn("capacity_actual", F.col("avg_capacity_actual_l7d"))
+    return measures_from_means(join_weather(feats, weather))
+
+
+def measures_from_means(feats: DataFrame) -> DataFrame:
+    """Features with their seven-day means under the names the models were trained on."""
+    return (feats.withColumn("capacity_actual", F.col("avg_capacity_actual_l7d"))
             .withColumn("occupied", F.col("avg_occupied_l7d"))
             .withColumn("occupancy_rate", F.col("avg_occupancy_rate_l7d")))
 
@@ -195,22 +200,49 @@ SCORED_COLUMNS = ["occupancy_date", "pkey", "program_id", "location_id", "pred_c
                   "pred_fully_occupied_adj", "flag", "pred_time"]
 
 
-def scored_run(spark: SparkSession, data_dir: str, now: dt.datetime = LOAD_NOW) -> DataFrame:
-    """The next five days of every cohort key scored with both saved models and
-    reconciled with capacity, beside all feature columns (not written)."""
-    feats = scoring_features(spark, data_dir)
+def score_features(spark: SparkSession, data_dir: str, feats: DataFrame) -> DataFrame:
+    """Scoring features with the answers of both saved models beside them."""
     full = trained(spark, data_dir, "full")
     occ = trained(spark, data_dir, "occupied")
-    ids = feats.select(*feats.columns)
-    s1 = score_rows(full.model, ids, "full").select(
-        *ids.columns, F.col("pred_label").alias("pred_fully_occupied"),
+    s1 = score_rows(full.model, feats, "full").select(
+        *feats.columns, F.col("pred_label").alias("pred_fully_occupied"),
         (1 - F.col("p_yes")).alias("No"), F.col("p_yes").alias("Yes"))
     s2 = score_rows(occ.model, s1, "occupied").select(*s1.columns, "pred_occupied")
-    return (stamp_run(reconcile(s2.withColumn("pred_capacity_actual",
-                                              F.col("avg_capacity_actual_l7d"))), now)
+    return (s2.withColumn("pred_capacity_actual", F.col("avg_capacity_actual_l7d"))
             .withColumns({c: F.col(c).cast("long") for c in P.KEY_IDS}))
 
 
+def scored_run(spark: SparkSession, data_dir: str, now: dt.datetime = LOAD_NOW) -> DataFrame:
+    """The next five days of every cohort key scored with both saved models and
+    reconciled with capacity, beside all feature columns (not written)."""
+    return stamp_run(reconcile(score_features(spark, data_dir, scoring_features(spark, data_dir))), now)
+
+
+def missed_run_backfill(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
+    """Score every day on which no run took place, as it would have been scored then, into the
+    prediction log at ``log_path``.
+
+    Restatements, late rows and forecasts that came later don't count.  All missed days are
+    scored in one plan and appended as one batch; logged runs stay as they are.
+    """
+    ensure_checkpoint_dir(spark)
+    log = read_log(spark, log_path)
+    # One row per day of the calendar.
+    runs = missed_runs(log).checkpoint()
+    raw = source(spark, data_dir, "occupancy_raw")
+    known = P.with_keys(P.known_at_runs(raw.where(F.col("organization_id").isin(list(STUDY_ORGS))), runs),
+                        P.dimension_ids(raw)).checkpoint()
+    feats = P.drop_overfull_keys(P.features_of_runs(known), ["run_date", "pkey"])
+    weather = forecasts_known_at_runs(parsed_forecasts(spark, data_dir), runs).withColumnRenamed("date", "occupancy_date")
+    feats = measures_from_means(feats.join(F.broadcast(weather), ["run_date", "occupancy_date"], "left"))
+    scored = score_features(spark, data_dir, feats).join(F.broadcast(runs), "run_date").withColumnRenamed("run_at", "pred_time")
+    batch = f"backfill-{uuid.uuid4().hex[:12]}"
+    sinks.append_batch(log_rows(scored, known, log, ("run_date", "pkey")), log_path, batch)
+    return (sinks.read_batch(spark, log_path, batch, FORECAST_SCORES)
+            .select(F.to_date(F.substring("pred_time", 1, 10)).alias("run_date"), "pkey", "occupancy_date", "program_id",
+                    "location_id", "pred_capacity_actual", "occupied", "pred_fully_occupied", "No", "Yes", "pred_occupied"))
+
+
 def daily_forecast_scoring(spark: SparkSession, data_dir: str,
                            now: dt.datetime = LOAD_NOW) -> DataFrame:
     """Daily run: score the next five days and append them, with all log columns, to the
@@ -279,7 +311,7 @@ def walk_forward_retraining(spark: SparkSession, data_dir: str, first: dt.date =
         ahead = rows.where((F.col("occupancy_date") >= F.lit(month)) & (F.col("occupancy_date") < F.lit(following)))
         recipe, _ = RC.fit_recipe(known, RC.TARGETS["full"])
         train_rows = recipe.transform(RC.as_categories(known)).select("features", "label").cache()
-        model = S.classifier_candidates()[0].estimator.fit(train_rows)
+        model = S.classifier_candidates()[1].estimator.fit(train_rows)
         found = model.transform(recipe.transform(RC.as_categories(ahead)))
         scored.append(found.select(
             F.col("program_id").cast("long").alias("program_id"), "occupancy_date", F.lit(month).alias("month"),
