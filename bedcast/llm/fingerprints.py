@@ -1,12 +1,12 @@
 """I-Match fingerprints: documents known by the terms that neither everyone nor hardly anyone uses.
 
 A term belongs to the lexicon if its share of documents lies in a band.  A
-document's distinct terms of the lexicon are sorted and hashed as a whole, and
-again over random subsets of the lexicon from several families.  The subsets of
-a family halve from one to the next; a document is hashed over the smallest one
-that has any of its terms.  So texts of any length keep a share of their hashes
-when a part of them is edited: a hash holds if the edit touches none of the
-subset's terms.
+document's distinct terms of the lexicon are hashed as a whole, and again over
+random subsets of the lexicon from several families.  Within a family each subset
+is a quarter of the one before; a document is known by all its terms in the
+smallest subset that has any.  So texts of any length keep a share of their
+hashes when a part of them is edited: a hash holds if the edit touches none of
+the subset's terms.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from bedcast.llm.order import numbered
 from bedcast.llm.storage import staged
 
-FAMILIES = 16
+FAMILIES = 10
+#: Sizes of a family's subsets, in 4096ths of the lexicon.
+SUBSETS = (2048, 512, 128, 32, 8, 2)
 #: Neighbouring ids that are read together when a text is compared with the next one.
 NEIGHBOURS = 256
 #: Stands in every document, so that one without terms of the lexicon is not lost.
@@ -31,33 +33,23 @@ def terms_of(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, rarest: float = 0.002, commonest: float = 0.2) -> DataFrame:
-    """Each ``term`` whose share of all documents lies between two bounds, and the one that stands in all.
+    """Each term whose share of all documents lies between two bounds, its ``code`` and the subsets it is in.
 
     A document has no more terms than words, so the lexicon has at most the mean
     number of distinct words divided by ``rarest`` terms, however many documents
-    there are.
+    there are.  One more row stands in every document.
     """
     n_docs = texts.count()
     terms = (texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").count()
              .where(F.col("count").between(rarest * n_docs, commonest * n_docs) & (F.col("term") != _ANY)))
-    return terms.select("term").union(texts.sparkSession.range(1).select(F.lit(_ANY).cast("long")))
-
-
-def subset_hash(terms: Column, family: int) -> Column:
-    """Hash of the sorted ``terms`` that lie in the smallest subset of a family that has any of them.
-
-    The lowest bits of a term's hash that are set say in how many subsets it is.
-    """
-    def step(state: Column, term: Column) -> Column:
-        place = F.xxhash64(term, F.lit(family)).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 61)
-        lowest = place.bitwiseAND(-place)
-        return F.struct(F.greatest(state["subset"], lowest).alias("subset"),
-                        F.when(lowest > state["subset"], F.xxhash64(term))
-                        .when(lowest == state["subset"], F.xxhash64(state["hash"], term))
-                        .otherwise(state["hash"]).alias("hash"))
-
-    start = F.struct(F.lit(0).cast("long").alias("subset"), F.lit(0).cast("long").alias("hash"))
-    return F.aggregate(terms, start, step, lambda state: F.xxhash64(state["subset"], state["hash"]))
+    subsets = F.lit(0).cast("long")
+    for family in range(FAMILIES):
+        place = F.pmod(F.xxhash64("term", F.lit(family)), F.lit(4096))
+        for number, size in enumerate(SUBSETS):
+            bit = 1 << (family * len(SUBSETS) + number)
+            subsets = subsets.bitwiseOR(F.when(place < size, F.lit(bit).cast("long")).otherwise(F.lit(0).cast("long")))
+    every = texts.sparkSession.range(1).select(F.lit(_ANY).cast("long"), F.lit(None).cast("long"), F.lit(0).cast("long"))
+    return terms.select("term", F.xxhash64("term").alias("code"), subsets.alias("subsets")).union(every)
 
 
 def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,10 +64,18 @@ def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFra
     found = (texts.select(*keys, F.xxhash64(F.lower("text")).alias("plain"),
                           F.array_append(terms_of(F.col("text")), F.lit(_ANY).cast("long")).alias("terms"))
              .select(*keys, "plain", F.explode("terms").alias("term")).join(terms, "term"))
-    grouped = found.groupBy(*keys, "plain").agg(
-        F.sort_array(F.collect_list(F.when(F.col("term") != _ANY, F.col("term")))).alias("terms"))
-    hashes = F.array(F.xxhash64("terms"), *[subset_hash(F.col("terms"), k) for k in range(FAMILIES)])
-    return grouped.select(*keys, F.when(F.size("terms") > 0, hashes)
+    # Exclusive or puts the terms' codes together alike in any order, as if they had been sorted first.
+    bits = range(FAMILIES * len(SUBSETS))
+    grouped = found.groupBy(*keys, "plain").agg(F.bit_xor("code").alias("whole"), *[
+        F.bit_xor(F.when(F.col("subsets").bitwiseAND(F.lit(1 << bit).cast("long")) != 0, F.col("code"))).alias(f"subset_{bit}")
+        for bit in bits])
+
+    def smallest(family: int) -> Column:
+        own = [(n, F.col(f"subset_{family * len(SUBSETS) + n}")) for n in reversed(range(len(SUBSETS)))]
+        return F.coalesce(*[F.when(codes.isNotNull(), F.xxhash64(F.lit(n), codes)) for n, codes in own], F.col("whole"))
+
+    hashes = F.array("whole", *map(smallest, range(FAMILIES)))
+    return grouped.select(*keys, F.when(F.col("whole").isNotNull(), hashes)
                           .otherwise(F.array_repeat("plain", FAMILIES + 1)).alias("hashes"))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
+import operator
 import os
 import random
 import re
@@ -18,7 +20,7 @@ from tokenizers import Tokenizer
 from bedcast.llm.backoff_model import _total, log_probabilities
 from bedcast.llm.chat_repair import repair
 from bedcast.llm.decontaminate import contaminated
-from bedcast.llm.fingerprints import FAMILIES, edit_robustness
+from bedcast.llm.fingerprints import FAMILIES, SUBSETS, edit_robustness
 from bedcast.llm.jaccard_join import near_duplicates
 from bedcast.llm.line_templates import drop_recurring_lines
 from bedcast.llm.packing import pack
@@ -147,8 +149,8 @@ def test_fingerprints_survive_edits(docs, texts):
 
 
 def plain_fingerprint(terms: set[int]) -> list[int]:
-    """Sorted terms hashed as a whole, and for each family those in the smallest subset that has any."""
-    def chain(values: list[bytes]) -> int:
+    """Hash of all terms, and for each family of those in the smallest subset that has any."""
+    def chain(*values: bytes) -> int:
         found = 42
         for value in values:
             found = xxhash.xxh64_intdigest(value, found)
@@ -157,16 +159,16 @@ def plain_fingerprint(terms: set[int]) -> list[int]:
     def long(x: int) -> bytes:
         return (x & (1 << 64) - 1).to_bytes(8, "little")
 
-    hashes = [chain(list(map(long, sorted(terms))))]
+    def together(own: list[int]) -> int:
+        return functools.reduce(operator.xor, (chain(long(t)) for t in own))
+
+    hashes = [together(list(terms))]
     for family in range(FAMILIES):
-        subset = {t: next(b for b in range(62) if b == 61 or chain([long(t), family.to_bytes(4, "little")]) >> b & 1)
-                  for t in terms}
-        top = max(subset.values())
-        own = [t for t in sorted(terms) if subset[t] == top]
-        found = chain([long(own[0])])
-        for term in own[1:]:
-            found = chain([long(found), long(term)])
-        hashes.append(chain([long(1 << top), long(found)]))
+        # 4096 divides 2 ** 64, so the remainder is the same for signed and unsigned hashes.
+        place = {t: chain(long(t), family.to_bytes(4, "little")) % 4096 for t in terms}
+        subsets = [(n, [t for t in terms if place[t] < size]) for n, size in enumerate(SUBSETS)]
+        full = [(n, own) for n, own in subsets if own]
+        hashes.append(chain(full[-1][0].to_bytes(4, "little"), long(together(full[-1][1]))) if full else hashes[0])
     return hashes
 
 
