@@ -22,6 +22,8 @@ FAMILIES = 10
 SUBSETS = (2048, 512, 128, 32, 8, 2)
 #: Neighbouring ids that are read together when a text is compared with the next one.
 NEIGHBOURS = 256
+#: A lexicon of up to so many terms is sent to every task; a larger one is joined by shuffling.
+BROADCAST_TERMS = 2_000_000
 #: Stands in every document, so that one without terms of the lexicon is not lost.
 _ANY = 0
 
@@ -60,7 +62,6 @@ def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str]) -> DataFra
     If the rows are partitioned by some of ``keys``, only the lexicon moves.
     """
     # Whatever is selected beside explode() is worked out for every term; so the whole text is dealt with before.
-    # Read back from files, a lexicon is broadcast if Spark finds it small enough.
     found = (texts.select(*keys, F.xxhash64(F.lower("text")).alias("plain"),
                           F.array_append(terms_of(F.col("text")), F.lit(_ANY).cast("long")).alias("terms"))
              .select(*keys, "plain", F.explode("terms").alias("term")).join(terms, "term"))
@@ -130,7 +131,8 @@ def edit_robustness(docs: DataFrame) -> DataFrame:
                                         F.array("text", edited, "following").alias("versions"))
     keys = ["group", "place", "doc_id", "n_chars", "edited_sha256"]
     versions = rows.select(*keys, F.posexplode("versions").alias("version", "text"))
-    found = fingerprints(versions, staged(lexicon(texts), "lexicon"), [*keys, "version"])
+    terms = staged(lexicon(texts), "lexicon")
+    found = fingerprints(versions, F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms, [*keys, "version"])
     own, changed, following = (F.first(F.when(F.col("version") == v, F.col("hashes")), True) for v in range(3))
     return (found.groupBy(*keys).agg(own.alias("own"), changed.alias("changed"), following.alias("following"))
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
