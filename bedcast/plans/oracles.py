@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from bedcast.operators.history import PROGRAM_DETAILS
 from bedcast.sources.tables import RAW_COLUMNS
 
 _DIR = os.path.join(os.path.dirname(__file__), "sql")
@@ -78,6 +79,10 @@ def _parts() -> dict[str, str]:
         "log": _read("log"),
         "weather_daily": _read("weather_daily"),
         "null_counts": nulls,
+        "details": ", ".join(PROGRAM_DETAILS),
+        "details_row": "row(" + ", ".join(PROGRAM_DETAILS) + ")",
+        "known_details": ", ".join(f"coalesce(last_value({c} IGNORE NULLS) OVER so_far, "
+                                   f"first_value({c} IGNORE NULLS) OVER later) AS {c}" for c in PROGRAM_DETAILS),
     }
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from bedcast.functions.bands import location_risk_band
 from bedcast.functions.dates import calendar_columns
-from bedcast.operators import analytics, panel as P, quality
+from bedcast.operators import analytics, panel as P, quality, temperature
+from bedcast.operators.history import detail_versions
 from bedcast.operators.predictions import cap_to_capacity
 from bedcast.operators.report import location_stats
 from bedcast.operators.weather import (DEFAULT_STATION, fill_from_other_stations, join_weather,
@@ -206,3 +207,13 @@ def funded_capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_history_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily observed weather without gaps: days the main station lacks come from another one."""
     return fill_from_other_stations(source(spark, data_dir, "weather_history"))
+
+
+def program_details_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, addresses and types of every program as dated versions, written as ``program_details``."""
+    return save_table(detail_versions(build_panel(spark, data_dir)), "program_details")
+
+
+def temperature_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fuller programs of each sector get for every degree that a night is warmer."""
+    return temperature.temperature_effect(build_panel(spark, data_dir), weather_daily(spark, data_dir))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedcast.operators import columns, predictions as PR, quality, report as RP
+from bedcast.operators import accuracy, columns, predictions as PR, quality, report as RP
 from bedcast.plans.common import (ACTUALS_SINCE, REPORT_AS_OF, REPORT_END, save_table,
                                   source)
 from bedcast.operators.panel import latest_measures
@@ -224,3 +224,22 @@ def overflow_referral_options(spark: SparkSession, data_dir: str,
                               as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """For every program predicted full, the three nearest of its kind with space that day."""
     return referral_options(current(spark, data_dir, as_of), geocode_lookup(spark, data_dir))
+
+
+def full_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often programs were full at each level of the logged probability, over all runs."""
+    logged = log(spark, data_dir)
+    preds = PR.distinct_log(logged).select("program_id", "occupancy_date", "Yes")
+    known = PR.actuals(observed_on_days_of(spark, data_dir, logged)).where("actual_rate is not null")
+    return accuracy.calibration(preds.join(known, ["program_id", "occupancy_date"])
+                                .withColumn("is_full", F.col("actual_rate") == 100))
+
+
+def occupancy_prediction_ranges(spark: SparkSession, data_dir: str,
+                                as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Current predictions with the range in which four of five actual counts should lie."""
+    earlier = log(spark, data_dir).where(F.col("occupancy_date") < F.lit(as_of))
+    known = PR.actuals(observed_on_days_of(spark, data_dir, earlier))
+    past = (PR.distinct_log(earlier).select("program_id", "occupancy_date", "pred_time", "pred_occupied")
+            .join(known, ["program_id", "occupancy_date"]))
+    return accuracy.prediction_ranges(current(spark, data_dir, as_of), past)
