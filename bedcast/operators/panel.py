@@ -18,6 +18,8 @@ Partitioning
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,23 +179,41 @@ def date_window(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
     return df
 
 
+MEANS = ["avg_capacity_actual_l7d", "avg_occupied_l7d", "avg_occupancy_rate_l7d"]
+
+
 def trailing_means(panel: DataFrame, days: int = 7, key: str = "pkey",
-                   date_col: str = "occupancy_date") -> DataFrame:
+                   date_col: str = "occupancy_date", keep: tuple[str, ...] = ()) -> DataFrame:
     """Per row, means over the same key's rows in the ``days`` days ending on its date.
 
     Missing days are absent (not zeros) and nulls are skipped.  The frame is a
     range over day numbers, so a gap shortens the window instead of reaching
-    further back.
+    further back.  Columns named in ``keep`` stay.
     """
     w = (Window.partitionBy(key).orderBy(F.unix_date(F.col(date_col)))
          .rangeBetween(-(days - 1), 0))
     return panel.select(
-        key, date_col,
+        key, date_col, *keep,
         F.avg("capacity_actual").over(w).alias("avg_capacity_actual_l7d"),
         F.avg("occupied").over(w).alias("avg_occupied_l7d"),
         F.avg("occupancy_rate").over(w).alias("avg_occupancy_rate_l7d"))
 
 
+def changed_means(before: DataFrame, after: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Program-days that ``after`` gained ('added') or gives other means ('changed'), with the new means."""
+    key = ["program_id", "occupancy_date"]
+    old = before.select(*key, F.struct(*MEANS).alias("old"))
+
+    def differs(mean):
+        new, earlier = F.col(mean), F.col(f"old.{mean}")
+        return (new.isNull() != earlier.isNull()) | F.coalesce(F.abs(new - earlier) > tolerance, F.lit(False))
+
+    change = F.when(F.col("old").isNull(), "added").when(
+        functools.reduce(operator.or_, map(differs, MEANS)), "changed")
+    return (after.join(old, key, "left").withColumn("change", change).where("change is not null")
+            .select(*key, "change", *MEANS))
+
+
 FEATURE_GROUP = ["pkey", "organization_name", "location_name", "program_name"]
 FEATURE_COLUMNS = [
     "occupancy_date", "pkey", *KEY_IDS, "organization_name", "location_name", "program_name",

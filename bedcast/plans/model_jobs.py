@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedcast.models import recipe as RC, registry, search as S
+from bedcast.models import importance, recipe as RC, registry, search as S
 from bedcast.operators import panel as P
 from bedcast.operators.columns import select_columns
 from bedcast.operators.predictions import (capacity_pressure, log_rows, missed_runs, newest_run_report,
@@ -321,6 +321,21 @@ def walk_forward_retraining(spark: SparkSession, data_dir: str, first: dt.date =
     return functools.reduce(DataFrame.unionByName, scored)
 
 
+# What a wrong prediction costs: log loss of the classifier, squared error of the regressor.
+LOSSES = {"full": "-ln(greatest(1e-15, if(label = 1, p_yes, 1 - p_yes)))", "occupied": "pow(pred_raw - label, 2)"}
+
+
+def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each trained model scores the hold-out days when one input is shuffled."""
+    found = []
+    for kind in KINDS:
+        model = trained(spark, data_dir, kind).model
+        ranked = importance.importance(_test_rows(spark, data_dir, kind),
+                                       functools.partial(score_rows, model, kind=kind), F.expr(LOSSES[kind]))
+        found.append(ranked.select(F.lit(kind).alias("target"), "*"))
+    return found[0].unionByName(found[1])
+
+
 def capacity_pressure_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each sector is going to be on every day of the scored run."""
     return capacity_pressure(scored_run(spark, data_dir))

@@ -15,6 +15,7 @@ from bedcast.operators.predictions import cap_to_capacity
 from bedcast.operators.report import location_stats
 from bedcast.operators.weather import (DEFAULT_STATION, fill_from_other_stations, join_weather,
                                        weather_history_daily)
+from bedcast.sources import sinks
 from bedcast.plans.common import (COHORT_SINCE, FEATURE_AS_OF, STUDY_END, STUDY_ORGS,
                                   STUDY_START, TRAIN_END, save_table, source)
 
@@ -217,3 +218,22 @@ def program_details_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much fuller programs of each sector get for every degree that a night is warmer."""
     return temperature.temperature_effect(build_panel(spark, data_dir), weather_daily(spark, data_dir))
+
+
+def refresh_saved_means(spark: SparkSession, raw: DataFrame, panel_table: str, means_table: str,
+                        root: str) -> DataFrame:
+    """Bring the saved panel and its seven-day means up to the raw layer; the program-days whose means changed.
+
+    Both catalog tables are made on the first run, which lists every program-day.  A merge may
+    change a program's cohort flag, and with it all of its days, so both tables are written anew
+    from one shuffle of the raw rows and switched when complete.  After a stop in between, the
+    next run compares with the old means again and loses no change.
+    """
+    panel = P.occupancy_panel(raw)
+    stored = sinks.replace_table(spark, panel, panel_table, f"{root}/{panel_table}")
+    means = P.trailing_means(spark.read.schema(panel.schema).parquet(stored), keep=("program_id",))
+    before = spark.table(means_table) if spark.catalog.tableExists(means_table) else means.limit(0)
+    changed = sinks.replace_table(spark, P.changed_means(before, means), f"{means_table}_changes",
+                                  f"{root}/{means_table}_changes")
+    sinks.replace_table(spark, means, means_table, f"{root}/{means_table}")
+    return spark.read.parquet(changed)

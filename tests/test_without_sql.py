@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedcast.functions.dates import calendar_columns
-from bedcast.models import recipe as RC
+from bedcast.models import importance, recipe as RC
 from bedcast.operators import analytics
 from bedcast.plans import model_jobs, panel_jobs, raw_jobs
 
@@ -154,6 +154,34 @@ def test_unseen_levels_are_scored_not_dropped(spark, sf0001, small_models):
         ("program_id", "987654321", "new"), ("location_id", "987654", "new")}
 
 
+def test_shuffling_uses_every_value_once(spark):
+    rows = spark.range(2500).select("id", (F.col("id") % 7).alias("weekday"))
+    got = importance.with_other_row(rows, ["id", "weekday"]).collect()
+    assert sorted(r.other.id for r in got) == list(range(2500))
+    assert all(r.other.id != r.id and r.other.weekday == r.other.id % 7 for r in got)
+
+
+def test_only_used_inputs_are_important(spark):
+    # Made-up rows and a score that reads one of two columns.
+    rows = spark.range(3000).select((F.col("id") % 10).alias("used"), (F.col("id") % 9).alias("unused"), "id",
+                                    (F.col("id") % 10).alias("label"))
+    got = importance.importance(rows, lambda df: df.withColumn("guess", F.col("used")),
+                                F.pow(F.col("guess") - F.col("label"), 2), ["unused", "used"]).collect()
+    found = {r.predictor: (r["rank"], r.importance, r.loss) for r in got}
+    assert found["unused"] == (2, 0, 0)
+    # Two independent draws from 0 to 9 differ by 16.5 squared on average.
+    assert found["used"][0] == 1 and abs(found["used"][1] - 16.5) < 1.5
+
+
+def test_importance_of_trained_models(spark, sf0001, small_models):
+    found = model_jobs.predictor_importance(spark, sf0001).collect()
+    assert len(found) == 2 * len(importance.PREDICTORS)
+    for kind, model in small_models.items():
+        own = {r.predictor: r for r in found if r.target == kind}
+        assert max(r.importance for r in own.values()) > 0
+        assert all(abs(own[c].importance) < 1e-9 for c in model.info["dropped"])
+
+
 def test_other_target_is_never_a_predictor(small_models):
     for kind, model in small_models.items():
         for stage in model.recipe.stages:
