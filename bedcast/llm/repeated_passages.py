@@ -62,7 +62,7 @@ class Parse:
         self.doc = order[np.searchsorted(block.ends, self.first, "right")]
         # Triggers are small numbers, being minima; mixed again, they spread evenly over the buckets.
         triggers = mix(hashes[trigger[begin]])
-        contents = span_hashes(self.sums, self.first, self.last + length) & np.uint64((1 << 40) - 1)
+        contents = span_hashes(self.sums, self.first, self.last + length)
         by = np.lexsort((self.doc, contents, triggers))
         new = (np.diff(triggers[by], prepend=~triggers[by[:1]]) != 0) | (
             np.diff(contents[by], prepend=~contents[by[:1]]) != 0)
@@ -161,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     blocks = staged(text_blocks(docs), "blocks")
     bits = bucket_bits(blocks, 0.08)
-    settled = staged(ask(blocks, phrases, _compare_phrases, bits, (5, 5, 8)), "phrase-answers")
+    settled = staged(ask(blocks, phrases, _compare_phrases, bits, (5, 8, 8)), "phrase-answers")
     compared = ask(blocks, suffixes, _in_earlier, bits, (8, 8), known=settled)
     replies = (settled.withColumn("late", F.lit(False))
                .unionByName(staged(compared, "suffix-answers").withColumn("late", F.lit(True))))
