@@ -21,6 +21,8 @@ from bedcast.llm.storage import staged
 
 #: Leading tokens that lead down the tree.
 DEPTH = 3
+#: At most so many texts can each hold more than their share of the rows; their list is sent to all tasks.
+MOST_COPIED = 1000
 
 
 def _leaf(line: Column) -> Column:
@@ -38,12 +40,14 @@ def _templates(members: DataFrame, min_docs: int, agreement: float) -> DataFrame
               .where(~F.col("token").rlike(r"\d")))
     common = (tokens.groupBy("leaf", "position", "token").agg(F.sum("n").alias("often"))
               .where(F.col("often") >= min_docs))
-    ranked = (tokens.join(common, ["leaf", "position", "token"]).groupBy("leaf", "line_hash", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("often", "position", "token")), asc=False).alias("ranked")))
-    least = F.ceil(F.col("size") * agreement).cast("int")
-    kept = (ranked.where(F.size("ranked") >= least)
-            .select("leaf", "line_hash", "ranked", F.explode(F.sequence(least, F.size("ranked"))).alias("kept")))
-    return (kept.select("line_hash", F.xxhash64("leaf", F.slice("ranked", F.lit(1), F.col("kept"))).alias("template"))
+    # The hash of the k commonest tokens follows from that of k - 1, so long lines cost no more per token.
+    commonest = Window.partitionBy("leaf", "line_hash").orderBy(F.desc("often"), F.desc("position"))
+    kept = (tokens.join(common, ["leaf", "position", "token"])
+            .withColumn("kept", F.row_number().over(commonest))
+            .withColumn("hash", F.bit_xor(F.xxhash64("position", "token")).over(
+                commonest.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where(F.col("kept") >= F.ceil(F.col("size") * agreement)))
+    return (kept.select("line_hash", F.xxhash64("leaf", "kept", "hash").alias("template"))
             .unionByName(members.select("line_hash", F.col("line_hash").alias("template"))))
 
 
@@ -97,7 +101,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, agreement: float =
     others = [F.col(f"doc.`{c}`") if c != "text" else F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n"))
               .alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return (docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
-            .join(dropped, "text_hash", "left")
+    # Copies of a text that holds more than a thousandth of the rows are dealt over several tasks.
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    share = F.floor(F.count("*") * MOST_COPIED / docs.select(F.count("*")).scalar())
+    copied = docs.groupBy(text_hash).agg(share.alias("parts")).where("parts > 1")
+    copied = F.broadcast(staged(copied, "much-copied-texts"))
+    dropped = (dropped.join(copied, "text_hash", "left")
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    labels = [F.col(f"doc.`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int", "string") and c != "text"]
+    return (docs.select(F.struct("*").alias("doc"), text_hash).join(copied, "text_hash", "left")
+            .withColumn("part", F.pmod(F.xxhash64(F.lit(0), *labels), F.coalesce("parts", F.lit(1))))
+            .join(dropped, ["text_hash", "part"], "left")
             .select(*others, F.coalesce(F.size(F.split("doc.text", "\n")), F.lit(0)).alias("n_lines"),
                     F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped")))

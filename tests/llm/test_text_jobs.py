@@ -295,6 +295,23 @@ def test_each_recurring_line_of_a_leaf_has_its_own_template(spark):
     assert dropped_lines(spark, texts) == [{fixed[i % 2]} for i in range(40)] + [set()] * 90
 
 
+def test_very_long_lines_and_many_copies(spark):
+    # Made-up texts: one line of 6,000 words with a changing field, and a page of which there are 3,000 copies.
+    rng = random.Random(6)
+    long = made_up_line(rng, 6000)
+    texts = [f"{made_up_line(rng)}\n{long} {i} times\n" + "\n".join(made_up_line(rng, 7000) for _ in range(2))
+             for i in range(12)]
+    footer = "Seen by 5 people today"
+    page = f"{made_up_line(rng)}\n{footer}\n{made_up_line(rng)}"
+    pages = [f"{made_up_line(rng)}\n{footer}\n{made_up_line(rng)}" for _ in range(12)]
+    rows = texts + pages + [page] * 3000 + [None] * 500
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(rows)))
+    for r in got:
+        want = rows[r.doc_id] and "\n".join(x for x in rows[r.doc_id].split("\n") if x != footer and not x.startswith(long))
+        assert r.text == want, r.doc_id
+
+
 def test_shared_headers_of_many_lines_go_and_edited_copies_stay(spark):
     rng = random.Random(2)
     header = [made_up_line(rng, 5) for _ in range(4)]
