@@ -59,3 +59,9 @@ def test_fact_windows_are_partitioned(spark, sf001):
         text = plan(job(spark, sf001))
         for args in re.findall(r"\(\d+\) Window\n.*?Arguments: ([^\n]*)", text, re.S):
             assert ", [], [" not in args, args
+
+
+def test_joins_of_growing_tables_never_broadcast(spark, sf0001):
+    for job in (report_jobs.full_probability_calibration,):
+        text = plan(job(spark, sf0001))
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
