@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import threading
 import uuid
 
 import pytest
@@ -94,3 +96,22 @@ def test_search_reports_models_that_were_all_stopped(spark):
 def test_forecast_accuracy_is_never_below_its_bias(spark, sf0001):
     got = report_jobs.forecast_accuracy_by_location(spark, sf0001).collect()
     assert got and all(r["mae"] >= abs(r["bias"]) - 1e-9 and r["week"].weekday() == 0 for r in got)
+
+
+def test_search_fits_several_models_at_a_time(spark, monkeypatch):
+    """Made-up rows; the first two fits only go on once both have begun."""
+    from pyspark.ml.functions import array_to_vector
+    rows = spark.range(300).select(
+        *[F.lit(dt.date(2024, 1, 1)).alias(c) if c == "occupancy_date" else F.col("id").alias(c) for c in S.ROW_KEY],
+        array_to_vector(F.array(F.rand(1), F.rand(2))).alias("features"), F.rand(3).alias("label"))
+    both, fit, begun = threading.Barrier(2, timeout=60), S.fit_with_limit, itertools.count()
+
+    def waits(*args):
+        if next(begun) < 2:
+            both.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(S, "fit_with_limit", waits)
+    found = S.run_search(rows, "occupied", S.regressor_candidates()[:2])
+    assert {r["status"] for r in found.leaderboard.collect()} == {"completed"}
+    assert [c.model_id for c in found.candidates] == ["glm_1", "glm_2"]
