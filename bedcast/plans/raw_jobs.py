@@ -102,14 +102,15 @@ def snapshot_vs_raw_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                         quality.raw_capacity(snap).alias("snapshot_capacity"))
             .where(F.col("occupancy_date").isNotNull()).distinct())
     # Only program-days the snapshot holds are compared, so the raw layer is
-    # cut to them (a semi join) before its latest versions are picked.
-    keys = snap.select("program_id", "occupancy_date").distinct()
+    # cut to them (a semi join) before its latest versions are picked.  Both
+    # sides grow with the days, so neither is ever broadcast.
+    keys = snap.select("program_id", "occupancy_date").distinct().hint("merge")
     raw = source(spark, data_dir, "occupancy_raw").join(keys, ["program_id", "occupancy_date"],
                                                          "left_semi")
     stored = latest_measures(raw).select(
         "program_id", "occupancy_date", F.col("occupied").alias("raw_occupied"),
         F.col("capacity_actual").alias("raw_capacity"))
-    joined = snap.join(stored, ["program_id", "occupancy_date"], "inner")
+    joined = snap.join(stored.hint("merge"), ["program_id", "occupancy_date"], "inner")
     same = (F.col("raw_occupied").eqNullSafe(F.col("snapshot_occupied"))
             & F.col("raw_capacity").eqNullSafe(F.col("snapshot_capacity")))
     return joined.where(~same).select("program_id", "occupancy_date", "raw_occupied",

@@ -62,6 +62,6 @@ def test_fact_windows_are_partitioned(spark, sf001):
 
 
 def test_joins_of_growing_tables_never_broadcast(spark, sf0001):
-    for job in (report_jobs.full_probability_calibration,):
+    for job in (report_jobs.full_probability_calibration, raw_jobs.snapshot_vs_raw_diff):
         text = plan(job(spark, sf0001))
         assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
