@@ -29,3 +29,26 @@ def test_both_models_train_at_the_same_time(spark, sf0001, monkeypatch):
     monkeypatch.setattr(model_jobs.registry, "exists", lambda folder: False)
     monkeypatch.setattr(model_jobs.registry, "save", lambda *parts: None)
     assert model_jobs.both_trained(spark, sf0001) == {"full": "full", "occupied": "occupied"}
+
+
+def test_tables_of_a_run_are_made_during_training_and_models_saved_during_scoring(spark, sf0001, monkeypatch):
+    first, second, seen = threading.Barrier(3, timeout=60), threading.Barrier(3, timeout=60), []
+
+    def train(spark, data_dir, kind):
+        first.wait()
+        return kind
+
+    def prepare():
+        first.wait()  # fails unless both searches are under way
+        return ("features",)
+
+    def append(models, feats):
+        second.wait()  # fails unless both models are being saved
+        seen.append((models, feats))
+
+    monkeypatch.setattr(model_jobs, "_in_memory", {})
+    monkeypatch.setattr(model_jobs, "train", train)
+    monkeypatch.setattr(model_jobs.registry, "exists", lambda folder: False)
+    monkeypatch.setattr(model_jobs.registry, "save", lambda *parts: second.wait())
+    model_jobs.score_into_log(spark, sf0001, prepare, append)
+    assert seen == [({"full": "full", "occupied": "occupied"}, "features")]
