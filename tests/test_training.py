@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from bedcast.plans import model_jobs
@@ -52,3 +53,17 @@ def test_tables_of_a_run_are_made_during_training_and_models_saved_during_scorin
     monkeypatch.setattr(model_jobs.registry, "save", lambda *parts: second.wait())
     model_jobs.score_into_log(spark, sf0001, prepare, append)
     assert seen == [({"full": "full", "occupied": "occupied"}, "features")]
+
+
+def test_months_are_retrained_at_the_same_time(spark, sf0001, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), model_jobs.RC.fit_recipe
+
+    def fit_recipe(*inputs):
+        together.wait()  # fails unless the other month is under way too
+        return fit(*inputs)
+
+    monkeypatch.setattr(model_jobs.RC, "fit_recipe", fit_recipe)
+    found = model_jobs.walk_forward_retraining(spark, sf0001, dt.date(2022, 12, 1), 2)
+    sizes = {r.month: r.trained_rows for r in found.select("month", "trained_rows").distinct().collect()}
+    assert list(sorted(sizes)) == [dt.date(2022, 12, 1), dt.date(2023, 1, 1)]
+    assert 0 < sizes[dt.date(2022, 12, 1)] < sizes[dt.date(2023, 1, 1)]
